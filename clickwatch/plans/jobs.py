@@ -15,7 +15,9 @@ from clickwatch.operators.clicks import inter_click_gap as _inter_click_gap
 from clickwatch.operators.clicks import rapid_click_alerts as _rapid_click_alerts
 from clickwatch.operators.ctr import ctr_alerts, windowed_ctr
 from clickwatch.operators.pairing import fast_click_alerts, impression_pairs as _impression_pairs, running_gap
-from clickwatch.plans import detection
+from clickwatch.operators import distribution as D
+from clickwatch.operators import profile as P
+from clickwatch.plans import detection, profiling
 from clickwatch.sources.event_log import read_event_log, read_table
 
 # --- live detectors, in batch over the event dump -------------------------------------------
@@ -102,3 +104,164 @@ def alert_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def alert_summary_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rule and key: number of alerts, first and last window, metric range."""
     return A.alert_summary(all_alerts(spark, base_dir))
+
+
+# --- offline profile of the event dump --------------------------------------------------------
+
+
+def event_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of rows in the dump."""
+    return P.event_count(read_event_log(spark, base_dir))
+
+
+def event_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per exact event type, most frequent first."""
+    return P.event_type_counts(read_event_log(spark, base_dir))
+
+
+def max_events_per_impression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest number of rows under one impression id."""
+    return P.max_events_per_impression(read_event_log(spark, base_dir))
+
+
+def impression_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct impressions next to the number of displays."""
+    return P.impression_coverage(read_event_log(spark, base_dir))
+
+
+def approx_impression_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimate of distinct impressions, with the exact display count."""
+    return P.approx_impression_coverage(read_event_log(spark, base_dir))
+
+
+def impression_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many impressions have one, two, three or more rows."""
+    return P.impression_event_counts(read_event_log(spark, base_dir))
+
+
+def global_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All clicks over all displays in the dump."""
+    return P.global_ctr(read_event_log(spark, base_dir))
+
+
+def earliest_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten earliest rows by event time."""
+    return P.earliest_events(read_event_log(spark, base_dir), 10)
+
+
+def click_delay_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and second event time per (user, impression) over the whole dump."""
+    return P.click_delay(read_event_log(spark, base_dir), "uid")
+
+
+def click_delay_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and second event time per (IP, impression) over the whole dump."""
+    return P.click_delay(read_event_log(spark, base_dir), "ip")
+
+
+def click_delay_stats_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Min, max and mean time before an impression's second event, per user."""
+    return P.click_delay_stats(click_delay_uid(spark, base_dir), "uid")
+
+
+def click_delay_stats_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Min, max and mean time before an impression's second event, per IP."""
+    return P.click_delay_stats(click_delay_ip(spark, base_dir), "ip")
+
+
+def lifetime_ctr_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime clicks, displays and CTR per user."""
+    return P.lifetime_ctr(read_event_log(spark, base_dir), "uid")
+
+
+def lifetime_ctr_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime clicks, displays and CTR per IP."""
+    return P.lifetime_ctr(read_event_log(spark, base_dir), "ip")
+
+
+def heavy_clicker_ctr_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range of lifetime CTR among users with more than three clicks."""
+    return P.heavy_clicker_ctr_range(lifetime_ctr_uid(spark, base_dir), 3)
+
+
+def single_clicker_mean_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean lifetime CTR of users who clicked exactly once."""
+    return P.single_clicker_mean_ctr(lifetime_ctr_uid(spark, base_dir))
+
+
+def approx_ctr_quantiles_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the per-user lifetime CTR."""
+    return P.approx_ctr_quantiles(lifetime_ctr_uid(spark, base_dir))
+
+
+def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of behaviour per user, for choosing thresholds."""
+    return P.key_profile(read_event_log(spark, base_dir), "uid")
+
+
+def ip_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of behaviour per IP, for choosing thresholds."""
+    return P.key_profile(read_event_log(spark, base_dir), "ip")
+
+
+def event_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation report of the dump: nulls, odd types, repeats and orphan clicks."""
+    return P.event_log_quality(read_event_log(spark, base_dir))
+
+
+def offline_profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile's headline figures in one row."""
+    return profiling.profile_summary(read_event_log(spark, base_dir))
+
+
+# --- distributions of per-key statistics ------------------------------------------------------
+
+
+def ctr_histogram_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten equal-width bins of the per-user lifetime CTR."""
+    return D.histogram(lifetime_ctr_uid(spark, base_dir), "ctr", 10)
+
+
+def ctr_histogram_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten equal-width bins of the per-IP lifetime CTR."""
+    return D.histogram(lifetime_ctr_ip(spark, base_dir), "ctr", 10)
+
+
+def delay_distribution_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density histogram of the per-user mean delay (Freedman-Diaconis bins)."""
+    return D.density_histogram(click_delay_stats_uid(spark, base_dir), "mean_delay")
+
+
+def delay_distribution_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density histogram of the per-IP mean delay (Freedman-Diaconis bins)."""
+    return D.density_histogram(click_delay_stats_ip(spark, base_dir), "mean_delay")
+
+
+def ctr_distribution_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density histogram of the per-user lifetime CTR (Freedman-Diaconis bins)."""
+    return D.density_histogram(lifetime_ctr_uid(spark, base_dir), "ctr")
+
+
+def ctr_distribution_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density histogram of the per-IP lifetime CTR (Freedman-Diaconis bins)."""
+    return D.density_histogram(lifetime_ctr_ip(spark, base_dir), "ctr")
+
+
+def delay_density_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel density curve of the per-user mean delay (Scott's bandwidth)."""
+    return D.kernel_density(click_delay_stats_uid(spark, base_dir), "mean_delay")
+
+
+def delay_density_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel density curve of the per-IP mean delay (Scott's bandwidth)."""
+    return D.kernel_density(click_delay_stats_ip(spark, base_dir), "mean_delay")
+
+
+def ctr_density_uid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel density curve of the per-user lifetime CTR with bandwidth 0.1."""
+    return D.kernel_density(lifetime_ctr_uid(spark, base_dir), "ctr", bandwidth=0.1)
+
+
+def ctr_density_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel density curve of the per-IP lifetime CTR (Scott's bandwidth)."""
+    return D.kernel_density(lifetime_ctr_ip(spark, base_dir), "ctr")
