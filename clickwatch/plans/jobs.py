@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwatch.operators import alerts as A
+from clickwatch.operators import archive
 from clickwatch.operators.clicks import inter_click_gap as _inter_click_gap
 from clickwatch.operators.clicks import rapid_click_alerts as _rapid_click_alerts
 from clickwatch.operators.ctr import ctr_alerts, windowed_ctr
@@ -18,7 +19,9 @@ from clickwatch.operators.pairing import fast_click_alerts, impression_pairs as
 from clickwatch.operators import distribution as D
 from clickwatch.operators import profile as P
 from clickwatch.plans import detection, profiling
+from clickwatch.sources import messages as M
 from clickwatch.sources.event_log import read_event_log, read_table
+from clickwatch.streaming import lateness
 
 # --- live detectors, in batch over the event dump -------------------------------------------
 
@@ -265,3 +268,40 @@ def ctr_density_uid(spark: SparkSession, base_dir: str) -> DataFrame:
 def ctr_density_ip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kernel density curve of the per-IP lifetime CTR (Scott's bandwidth)."""
     return D.kernel_density(lifetime_ctr_ip(spark, base_dir), "ctr")
+
+
+# --- broker messages --------------------------------------------------------------------------
+
+
+def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived broker messages decoded into typed events (well-formed ones only)."""
+    return M.decode_messages(read_table(spark, base_dir, "ad_messages"))
+
+
+def reject_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived broker messages that cannot be decoded, with the reason."""
+    return M.reject_messages(read_table(spark, base_dir, "ad_messages"))
+
+
+def topic_event_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded events per topic and payload type, exposing misrouted messages."""
+    return M.topic_event_mix(decode_messages(spark, base_dir))
+
+
+def late_event_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and 60/30 s window: events counted and events that arrived too late."""
+    return lateness.late_event_windows(decode_messages(spark, base_dir), "uid", 60, 30)
+
+
+# --- alert archive ----------------------------------------------------------------------------
+
+
+def dedupe_alert_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive with rewritten alerts collapsed to their latest copy."""
+    return archive.dedupe_archive(read_table(spark, base_dir, "alert_archive"))
+
+
+def merge_alert_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive's content after upserting this run's batch alerts."""
+    run = A.with_lines(all_alerts(spark, base_dir))
+    return archive.merge_into_archive(read_table(spark, base_dir, "alert_archive"), run)
