@@ -9,6 +9,9 @@ session time zone and matches the alert files exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +36,23 @@ def explode_windows(df: DataFrame, ts: str, size: int, slide: int,
     """
     out = df.where(F.col(ts).isNotNull()).withColumn(start_col, F.explode(window_starts(ts, size, slide)))
     return out.withColumn(end_col, F.col(start_col) + F.lit(size))
+
+
+@dataclass(frozen=True)
+class WindowHook:
+    """What a detector adds around its (event, window) rows.
+
+    In batch it adds nothing and the detector aggregates with ``groupBy().agg()``.
+    A stream uses it to keep the arrival columns (``carry``), drop (event, window)
+    rows that arrived too late (``transform``) and replace the aggregation step by
+    one that emits each window once, when it can no longer change (``aggregate``,
+    called as ``aggregate(rows, group_columns, kind, options)`` and returning the
+    same columns as the batch aggregate). The detector code is otherwise shared.
+    """
+
+    carry: Sequence[str] = ()
+    transform: Callable[[DataFrame], DataFrame] | None = field(default=None)
+    aggregate: Callable[..., DataFrame] | None = field(default=None)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        return self.transform(df) if self.transform is not None else df

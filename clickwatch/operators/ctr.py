@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.functions.expressions import is_click, single_precision_ratio
-from clickwatch.functions.windows import explode_windows
+from clickwatch.functions.windows import WindowHook, explode_windows
 
 CTR_LABELS = {"uid": "Fraudulent UID", "ip": "Fraudulent IP"}
 
@@ -26,21 +26,28 @@ DEFAULT_CTR_THRESHOLD = 0.2
 DEFAULT_MIN_CLICKS = 3
 
 
-def windowed_ctr(events: DataFrame, key: str, size: int, slide: int) -> DataFrame:
+def windowed_ctr(events: DataFrame, key: str, size: int, slide: int,
+                 window_hook: WindowHook | None = None) -> DataFrame:
     """Clicks, non-clicks and their ratio per (key, window) holding at least one event.
 
     Input rows need ``key``, ``event_type`` and ``ts_sec``; rows with a null key or
-    time are left out, and repeated rows count each time.
+    time are left out, and repeated rows count each time. ``window_hook`` lets a
+    stream drop late (event, window) rows and add its event-time grouping column.
     Output: ``key, window_start, window_end, clicks, displays, ctr``.
     """
+    hook = window_hook or WindowHook()
     ev = events.where(F.col(key).isNotNull()).select(
-        key, "ts_sec", is_click("event_type").cast("int").alias("_click")
-    )
-    win = explode_windows(ev, "ts_sec", size, slide)
-    agg = win.groupBy(key, "window_start", "window_end").agg(
-        F.sum("_click").cast("long").alias("clicks"),
-        F.count(F.lit(1)).alias("_n"),
+        key, "ts_sec", is_click("event_type").cast("int").alias("_click"), *hook.carry
     )
+    win = hook.apply(explode_windows(ev, "ts_sec", size, slide))
+    group = [key, "window_start", "window_end"]
+    if hook.aggregate is not None:
+        agg = hook.aggregate(win, group, "ctr", {})
+    else:
+        agg = win.groupBy(*group).agg(
+            F.sum("_click").cast("long").alias("clicks"),
+            F.count(F.lit(1)).alias("_n"),
+        )
     return agg.select(
         key,
         "window_start",
@@ -66,9 +73,10 @@ def ctr_rule(metrics: DataFrame, threshold: float = DEFAULT_CTR_THRESHOLD,
 
 def ctr_alerts(events: DataFrame, key: str, size: int | None = None, slide: int | None = None,
                threshold: float = DEFAULT_CTR_THRESHOLD, min_clicks: int = DEFAULT_MIN_CLICKS,
-               clicks_below_displays: bool = True, label: str | None = None) -> DataFrame:
+               clicks_below_displays: bool = True, label: str | None = None,
+               window_hook: WindowHook | None = None) -> DataFrame:
     """High-CTR alerts per key: ``key, window_start, window_end, clicks, displays, ctr, label``."""
     dsize, dslide = DEFAULT_WINDOWS[key] if key in DEFAULT_WINDOWS else (60, 30)
-    metrics = windowed_ctr(events, key, size or dsize, slide or dslide)
+    metrics = windowed_ctr(events, key, size or dsize, slide or dslide, window_hook)
     alerts = ctr_rule(metrics, threshold, min_clicks, clicks_below_displays)
     return alerts.withColumn("label", F.lit(label or CTR_LABELS.get(key, f"Fraudulent {key}")))

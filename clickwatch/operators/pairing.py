@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwatch.functions.expressions import single_precision_ratio
-from clickwatch.functions.windows import explode_windows
+from clickwatch.functions.windows import WindowHook, explode_windows
 
 FAST_CLICK_LABELS = {
     "uid": "Fraudulent uid (Timestamp between click and display)",
@@ -31,7 +31,8 @@ DEFAULT_GAP_THRESHOLD = 1.0
 
 def impression_pairs(events: DataFrame, size: int = 60, slide: int = 30,
                      order_by: Sequence[str] = ("ts_sec", "line_no"),
-                     carry: Sequence[str] = ("uid", "ip", "line_no")) -> DataFrame:
+                     carry: Sequence[str] = ("uid", "ip", "line_no"),
+                     window_hook: WindowHook | None = None) -> DataFrame:
     """Pairs per (impression_id, window) holding exactly two events.
 
     ``order_by`` decides which event is "earlier" (event time then line number for
@@ -43,17 +44,22 @@ def impression_pairs(events: DataFrame, size: int = 60, slide: int = 30,
     buffers, so the partial aggregate before the shuffle also bounds a hot
     impression id.
     """
-    keep = list(dict.fromkeys(["impression_id", "ts_sec", *order_by, *carry]))
+    hook = window_hook or WindowHook()
+    keep = list(dict.fromkeys(["impression_id", "ts_sec", *order_by, *carry, *hook.carry]))
     ev = events.where(F.col("impression_id").isNotNull() & F.col("ts_sec").isNotNull()).select(*keep)
-    win = explode_windows(ev, "ts_sec", size, slide)
-    first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-                           *[F.col(c).alias(c) for c in carry]))
-    agg = win.groupBy("impression_id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("ts_sec").alias("_t0"),
-        F.max("ts_sec").alias("_t1"),
-        first.alias("_first"),
-    )
+    win = hook.apply(explode_windows(ev, "ts_sec", size, slide))
+    group = ["impression_id", "window_start", "window_end"]
+    if hook.aggregate is not None:
+        agg = hook.aggregate(win, group, "pair", {"order_by": list(order_by), "carry": list(carry)})
+    else:
+        first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
+                               *[F.col(c).alias(c) for c in carry]))
+        agg = win.groupBy(*group).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("ts_sec").alias("_t0"),
+            F.max("ts_sec").alias("_t1"),
+            first.alias("_first"),
+        )
     return agg.where(F.col("_n") == 2).select(
         "impression_id", "window_start", "window_end",
         *[F.col(f"_first.{c}").alias(c) for c in carry],

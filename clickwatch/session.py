@@ -6,6 +6,7 @@ streaming state go under the folder the cluster names in ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,16 @@ def local_session(app_name: str = "clickwatch", cores: int = 8, shuffle_partitio
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    Raises if none is configured: on a cluster it must name storage every
-    executor can reach, so the library does not invent one.
+    On a cluster it must name storage every executor can reach, so the library
+    does not invent one and raises when it is unset. A local-mode session (one
+    machine) without a setting gets a fresh scratch folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="clickwatch-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

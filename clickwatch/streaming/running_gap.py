@@ -1,0 +1,71 @@
+"""Keyed running totals of pair gaps, kept in streaming state across batches and restarts.
+
+The latency detector's mean never resets, so each key's gap sum and pair count
+live in a value state (RocksDB-backed, checkpointed with the query). Each
+micro-batch brings the pairs of the windows that closed in it; windows close in
+time order, so sorting a key's new pairs by ``(window_start, impression_id)`` and
+continuing from the stored totals reproduces the batch order exactly. The
+processor emits the totals; the mean and the rule are applied by Spark
+expressions outside, shared with the batch detector.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# Ship the processor's code with the query, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TOTALS_SCHEMA = T.StructType([T.StructField("gap_sum", T.LongType()), T.StructField("pairs", T.LongType())])
+
+
+class RunningGapProcessor(StatefulProcessor):
+    """Per key: continue the running gap sum and pair count over newly closed pairs."""
+
+    def __init__(self, key: str):
+        self.key = key
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", TOTALS_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pdf.sort_values(["window_start", "impression_id"], kind="mergesort")
+        s0, n0 = (0, 0)
+        if self.totals.exists():
+            s0, n0 = self.totals.get()
+        gap_sum = s0 + pdf["gap_sec"].astype("int64").cumsum().to_numpy()
+        pairs = n0 + np.arange(1, len(pdf) + 1, dtype="int64")
+        self.totals.update((int(gap_sum[-1]), int(pairs[-1])))
+        yield pd.DataFrame({
+            self.key: pdf[self.key].to_numpy(),
+            "window_start": pdf["window_start"].astype("int64").to_numpy(),
+            "impression_id": pdf["impression_id"].to_numpy(),
+            "gap_sec": pdf["gap_sec"].astype("int64").to_numpy(),
+            "gap_sum": gap_sum,
+            "pairs": pairs,
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def running_gap_stream(pairs: DataFrame, key: str) -> DataFrame:
+    """Streaming form of ``running_gap``'s totals: one row per pair with ``gap_sum, pairs``."""
+    out_schema = T.StructType([
+        T.StructField(key, T.StringType()), T.StructField("window_start", T.LongType()),
+        T.StructField("impression_id", T.StringType()), T.StructField("gap_sec", T.LongType()),
+        T.StructField("gap_sum", T.LongType()), T.StructField("pairs", T.LongType()),
+    ])
+    p = pairs.where(pairs[key].isNotNull()).select(key, "window_start", "impression_id", "gap_sec")
+    return p.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=RunningGapProcessor(key), outputStructType=out_schema,
+        outputMode="Append", timeMode="None")

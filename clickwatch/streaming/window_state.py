@@ -1,0 +1,122 @@
+"""Windowed aggregates that close on the arrival clock, as a keyed stateful processor.
+
+Spark's built-in windowed aggregate closes a window when the watermark of its own
+event-time column passes it. The live detectors close a window by arrival time
+instead (``window_end`` plus the allowed lateness, on the broker clock), which
+needs the window key and the closing clock to be different columns. This
+processor keeps one small accumulator per (key, window) in state, registers an
+event-time timer at the window's closing instant, and emits the accumulator when
+the broker-time watermark passes it. The accumulators are the same as the batch
+aggregates: row count, click count, min/max event time, and the earliest row by
+arrival order with its carried keys.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# Ship the processor's code with the query, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ACC_SCHEMA = T.StructType([
+    T.StructField("n", T.LongType()), T.StructField("clicks", T.LongType()),
+    T.StructField("tmin", T.LongType()), T.StructField("tmax", T.LongType()),
+    T.StructField("close_ms", T.LongType()),
+    T.StructField("f_bt", T.LongType()), T.StructField("f_topic", T.StringType()),
+    T.StructField("f_part", T.LongType()), T.StructField("f_off", T.LongType()),
+    T.StructField("f_c0", T.StringType()), T.StructField("f_c1", T.StringType()),
+])
+
+ORDER_COLUMNS = ["w_ord_bt", "topic", "kafka_partition", "kafka_offset"]
+
+
+class WindowAccumulator(StatefulProcessor):
+    """Accumulate one (key, window); emit it once when the watermark passes its close time."""
+
+    def __init__(self, kind: str, group_cols: Sequence[str], out_cols: Sequence[str]):
+        self.kind = kind
+        self.group_cols = list(group_cols)
+        self.out_cols = list(out_cols)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.acc = handle.getValueState("acc", ACC_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        n = len(pdf)
+        clicks = int(pdf["w_click"].sum()) if "w_click" in pdf else 0
+        tmin = int(pdf["ts_sec"].min())
+        tmax = int(pdf["ts_sec"].max())
+        first = (None, None, None, None, None, None)
+        if self.kind == "pair":
+            srt = pdf.sort_values(ORDER_COLUMNS, kind="mergesort").iloc[0]
+            first = (int(srt["w_ord_bt"]), srt["topic"], int(srt["kafka_partition"]), int(srt["kafka_offset"]),
+                     srt.get("w_c0"), srt.get("w_c1"))
+        if self.acc.exists():
+            old = self.acc.get()
+            close_ms = int(old[4])
+            if self.kind == "pair" and old[5] is not None and tuple(old[5:9]) <= first[:4]:
+                first = tuple(old[5:11])
+            n, clicks = n + int(old[0]), clicks + int(old[1])
+            tmin, tmax = min(tmin, int(old[2])), max(tmax, int(old[3]))
+        else:
+            close_ms = int(pdf["w_close_ms"].iloc[0])
+            self.handle.registerTimer(close_ms)
+        self.acc.update((n, clicks, tmin, tmax, close_ms, *first))
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.acc.exists():
+            return
+        n, clicks, tmin, tmax, _close, _bt, _tp, _pt, _of, c0, c1 = self.acc.get()
+        self.acc.clear()
+        row = dict(zip(self.group_cols, key))
+        row.update({"w_n": n, "w_clicks": clicks, "w_t0": tmin, "w_t1": tmax, "w_c0": c0, "w_c1": c1})
+        yield pd.DataFrame({c: [row[c]] for c in self.out_cols})
+
+    def close(self) -> None:
+        pass
+
+
+def arrival_window_aggregate(rows: DataFrame, group_cols: Sequence[str], kind: str, options: dict) -> DataFrame:
+    """Stateful replacement for the batch window aggregate, same output columns.
+
+    ``rows`` must carry ``_close_ms`` (the window's closing instant on the arrival
+    clock) and, for pairs, the arrival order columns.
+    """
+    carry = list(options.get("carry", []))
+    if len(carry) > 2:
+        raise ValueError("at most two carried columns")
+    # Column names crossing into the processor must not start with an underscore.
+    sel = [*group_cols, "ts_sec", F.col("_close_ms").alias("w_close_ms")]
+    if kind == "ctr":
+        sel.append(F.col("_click").alias("w_click"))
+    if kind == "pair":
+        sel += [F.unix_micros("broker_time").alias("w_ord_bt"), "topic", "kafka_partition", "kafka_offset"]
+        sel += [F.col(c).alias(f"w_c{i}") for i, c in enumerate(carry)]
+    inp = rows.select(*sel)
+    extra = {"ctr": ["w_clicks", "w_n"], "span": ["w_n", "w_t0", "w_t1"],
+             "pair": ["w_n", "w_t0", "w_t1", "w_c0", "w_c1"]}[kind]
+    fields = [T.StructField(c, rows.schema[c].dataType) for c in group_cols]
+    fields += [T.StructField(n, T.StringType() if n in ("w_c0", "w_c1") else T.LongType()) for n in extra]
+    out_cols = [f.name for f in fields]
+    out = inp.groupBy(*group_cols).transformWithStateInPandas(
+        statefulProcessor=WindowAccumulator(kind, group_cols, out_cols), outputStructType=T.StructType(fields),
+        outputMode="Append", timeMode="EventTime")
+    if kind == "ctr":
+        return out.select(*group_cols, F.col("w_clicks").alias("clicks"), F.col("w_n").alias("_n"))
+    if kind == "span":
+        return out.select(*group_cols, F.col("w_n").alias("clicks"), F.col("w_t0").alias("_lo"),
+                          F.col("w_t1").alias("_hi"))
+    names = carry + ["unused"] * (2 - len(carry))
+    return out.select(*group_cols, F.col("w_n").alias("_n"), F.col("w_t0").alias("_t0"), F.col("w_t1").alias("_t1"),
+                      F.struct(*[F.col(f"w_c{i}").alias(n) for i, n in enumerate(names)]).alias("_first"))
