@@ -32,13 +32,13 @@ def scan_jsonl_dump(spark: SparkSession, path: str) -> DataFrame:
 
     Each line is decoded with the same rules as the broker decoder; lines that
     cannot be decoded are dropped here (use ``decode_payloads`` to keep them).
-    ``line_no`` numbers the lines by file and position, which keeps ties stable.
+    ``line_no`` is increasing in file order within each input split, which keeps
+    ties between equal times stable.
     """
     from clickwatch.sources.messages import decode_payloads
 
     lines = spark.read.text(path).select(
         F.col("value").cast("binary").alias("msg_value"),
-        F.input_file_name().alias("_file"),
         F.monotonically_increasing_id().alias("line_no"),
     )
     decoded = decode_payloads(lines, "msg_value").where(F.col("reason").isNull())

@@ -214,3 +214,14 @@ def test_alert_line_format(spark):
     assert got["fast_click_ip"][1] == ("(Fraudulent ip (Timestamp between click and display),1.2.3.4,"
                                        "Mean Time between click and display,2.0E-4)")
     assert got["fast_click_uid"][1].endswith(",0.0)")
+
+
+def test_jsonl_dump_scan(spark, tmp_path):
+    # Made-up dump lines; the third is deliberately broken.
+    path = tmp_path / "dump.json"
+    path.write_text("\n".join([WIRE, WIRE.replace('"click"', '"display"'), WIRE[:30]]) + "\n")
+    from clickwatch.sources.event_log import EVENT_LOG_COLUMNS, scan_jsonl_dump
+
+    df = scan_jsonl_dump(spark, str(path))
+    assert df.columns == EVENT_LOG_COLUMNS
+    assert sorted(r["event_type"] for r in df.collect()) == ["click", "display"]
