@@ -24,6 +24,9 @@ def window_starts(ts: str | Column, size: int, slide: int) -> Column:
     last = t - F.pmod(t, F.lit(slide))
     span = ((size - 1) // slide) * slide
     starts = F.sequence(last - F.lit(span), last, F.lit(slide))
+    if size % slide == 0:
+        # Every generated window holds t; the array stays a code-generated expression.
+        return starts
     # With a slide that does not divide the size the earliest start may miss t.
     return F.filter(starts, lambda s: s + F.lit(size) > t)
 

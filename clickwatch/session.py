@@ -31,6 +31,10 @@ def local_session(app_name: str = "clickwatch", cores: int = 8, shuffle_partitio
     )
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
@@ -38,24 +42,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     does not invent one and raises when it is unset. A local-mode session (one
     machine) without a setting gets a fresh scratch folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="clickwatch-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or ``default`` where none is set."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    """Use the session's checkpoint folder, or ``default`` where none is set (tests)."""
+    root = _configured_root(spark)
     if not root:
-        spark.conf.set(CHECKPOINT_DIR_KEY, default)
         spark.sparkContext.setCheckpointDir(default)
-        root = default
+        root = spark.sparkContext.getCheckpointDir()
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

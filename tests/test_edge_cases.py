@@ -225,3 +225,11 @@ def test_jsonl_dump_scan(spark, tmp_path):
     df = scan_jsonl_dump(spark, str(path))
     assert df.columns == EVENT_LOG_COLUMNS
     assert sorted(r["event_type"] for r in df.collect()) == ["click", "display"]
+
+
+def test_windows_when_slide_does_not_divide_size(spark):
+    from clickwatch.functions.windows import explode_windows
+
+    df = spark.createDataFrame([(5,), (25,), (-7,)], "ts_sec long")
+    got = sorted((r["ts_sec"], r["window_start"]) for r in explode_windows(df, "ts_sec", 50, 30).collect())
+    assert got == [(-7, -30), (5, -30), (5, 0), (25, 0)]
