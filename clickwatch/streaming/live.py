@@ -125,7 +125,7 @@ def rule_alert_stream(events: DataFrame, rule: str) -> DataFrame:
 
 def wall_clock_ctr_alerts(events: DataFrame, key: str = "uid", size: int = 60, slide: int = 30,
                           lag_seconds: int = 10) -> DataFrame:
-    """CTR alerts with the original lateness rule: an event counts in a window only
+    """CTR alerts with a processing-clock lateness rule: an event counts in a window only
     while the processing machine's clock is before ``window_end + lag_seconds``.
 
     Replayed history is therefore dropped as late; a live stream behaves like the
