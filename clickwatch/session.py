@@ -6,7 +6,6 @@ streaming state go under the folder the cluster names in ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +35,12 @@ def _configured_root(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session.
+    """The shared checkpoint folder of this session: ``spark.checkpoint.dir``, else one in the warehouse.
 
-    On a cluster it must name storage every executor can reach, so the library
-    does not invent one and raises when it is unset. A local-mode session (one
-    machine) without a setting gets a fresh scratch folder of its own.
+    Both are storage that every executor can reach. The session's own setting is
+    never replaced.
     """
-    root = _configured_root(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="clickwatch-")
+    root = _configured_root(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
