@@ -155,7 +155,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     )
     longs = ", ".join(f"{name}: long" for name in (*COUNTS, *MORE_COUNTS))
     measure = text_udf(lambda texts: _struct(count_texts(texts)), f"struct<{longs}>")
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+    # Ids and labels of a bounded sample: small enough for every executor, so no text is shuffled.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     found = labelled.select("_label", measure(F.col("text")).alias("c")).select("_label", "c.*")
     table = found.toPandas().sort_values([*COUNTS, *MORE_COUNTS, "_label"], ignore_index=True)
     counts = {name: table[name].to_numpy() for name in (*COUNTS, *MORE_COUNTS)}
