@@ -16,6 +16,7 @@ their own; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwatch.llm.texts import Remembered, split_values, text_udf
+from clickwatch.llm.texts import WORD_SLICE_BYTES, Remembered, split_values, text_udf
 
 CAPACITY = 4096
 END_TOKEN = 1
@@ -41,30 +42,36 @@ def _token_bytes(path: str) -> Remembered:
     tokenizer = Tokenizer.from_file(path)
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    return Remembered(encode)
+        return [pack_ids(len(x), *x.ids) for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def pack_ids(n: int, *ids: int) -> bytes:
+        return struct.pack(f"<{n}I", *ids)
 
-def _core(word: str) -> str:
-    """The word without the full stops and commas that end it, where they are tokens of their own."""
-    core = word.rstrip(".,")
-    if not core[-1:].isalnum():
-        core = word
-    return core.lower() if core.isascii() and "<|" not in core else core
+    return Remembered(encode)
 
 
 def token_ids(texts: pa.Array, path: str) -> list[bytes]:
-    """Each text's token ids as bytes, 4 a token. The tokenizer drops white space and case,
-    and no token spans white space, so words are encoded once and joined."""
+    """Each text's token ids as bytes, 4 a token.
+
+    The tokenizer drops white space and case, and no token spans white space, so
+    words are encoded once and joined. Full stops and commas after a letter or digit
+    are tokens of their own, so words are encoded without those at their end.
+    """
     lists = pc.ascii_split_whitespace(texts)
     _, encoded = split_values(lists)
-    words = encoded.dictionary.to_pylist()
-    cores = [_core(word) for word in words]
-    tails = [word[len(core) :] for word, core in zip(words, cores, strict=True)]
-    remember = _token_bytes(path)
-    ids = [a + b for a, b in zip(remember(cores), remember(tails), strict=True)]
-    each = list(map(ids.__getitem__, encoded.indices.to_pylist()))
+    words = encoded.dictionary
+    # Special tokens are found before the case is dropped, so these keep theirs.
+    words = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
+    cores = pc.replace_substring_regex(words, r"([\p{L}\p{N}])[.,]+$", r"\1")
+    sizes = pc.subtract(pc.binary_length(words), pc.binary_length(cores)).to_numpy()
+    ended = np.flatnonzero(sizes)
+    tails = [word[-size:] for word, size in zip(words.take(ended).to_pylist(), sizes[ended].tolist(), strict=True)]
+    distinct, remember = cores.dictionary_encode(), _token_bytes(path)
+    known = remember(distinct.dictionary.to_pylist())
+    ids = list(map(known.__getitem__, distinct.indices.to_numpy().tolist()))
+    for at, tail in zip(ended.tolist(), remember(tails), strict=True):
+        ids[at] += tail
+    each = list(map(ids.__getitem__, encoded.indices.to_numpy().tolist()))
     offsets = (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
     return [b"".join(each[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)]
 
@@ -83,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
         lengths = pa.array([len(ids) // 4 for ids in found], pa.int64())
         return pa.StructArray.from_arrays([lengths, pa.array(sums, pa.list_(pa.int64()))], ["n", "crcs"])
 
-    pieces = text_udf(cut, "struct<n: long, crcs: array<long>>")
+    pieces = text_udf(cut, "struct<n: long, crcs: array<long>>", WORD_SLICE_BYTES)
     cuts = docs.select("doc_id", pieces(F.col("text")).alias("t")).select(
         "doc_id", F.col("t.n").alias("n"), F.posexplode("t.crcs").alias("piece", "ids_crc32")
     )

@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+# For operators that treat each distinct word of a slice once: the share of these falls with its size.
+WORD_SLICE_BYTES = 8 << 20
 
 
 def filled(column: pa.Array) -> pa.Array:
@@ -34,7 +36,9 @@ def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         start = stop
 
 
-def text_udf(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
+def text_udf(
+    compute: Callable[[pa.Array], pa.Array], kind: str, limit: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to slices of the texts, nulls as empty texts.
 
     Only the text travels to Python; a document's other columns stay in the JVM.
@@ -42,7 +46,7 @@ def text_udf(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Co
 
     def run(column: pa.Array) -> pa.Array:
         texts = filled(column)
-        parts = [compute(texts.slice(start, stop - start)) for start, stop in byte_slices(texts)]
+        parts = [compute(texts.slice(start, stop - start)) for start, stop in byte_slices(texts, limit)]
         return pa.concat_arrays(parts or [compute(texts)])
 
     # Declared here: postponed annotations would hide the types from Spark.
@@ -100,7 +104,11 @@ class Remembered:
     def __call__(self, keys: list[str]) -> list:
         if len(self.known) > self.limit:
             self.known.clear()
-        missing = [key for key in dict.fromkeys(keys) if key not in self.known]
-        found = dict(zip(missing, self.compute(missing), strict=True)) if missing else {}
-        self.known.update((key, value) for key, value in found.items() if len(key) <= self.longest)
-        return [found[key] if key in found else self.known[key] for key in keys]
+        missing = [key for key in keys if key not in self.known]
+        if missing:
+            self.known.update(zip(missing, self.compute(missing), strict=True))
+        found = list(map(self.known.__getitem__, keys))
+        for key in missing:
+            if len(key) > self.longest:
+                self.known.pop(key, None)
+        return found

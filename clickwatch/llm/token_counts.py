@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from clickwatch.llm.texts import Remembered, split_values, sums, text_udf
+from clickwatch.llm.texts import WORD_SLICE_BYTES, Remembered, split_values, sums, text_udf
 
 ODD_SPACES = "^ |  | $"
 SAFE_SPACE = re.compile("(?<=[^ ]) (?=[^ ])")
@@ -78,4 +78,4 @@ def count_tokens(model_file: str | None = None, limit: int = 4096) -> Callable[[
             [sizes, pa.array(tokens), pa.array(tokens > limit)], ["n_bytes", "n_tokens", "over_limit"]
         )
 
-    return text_udf(count, "struct<n_bytes: long, n_tokens: long, over_limit: boolean>")
+    return text_udf(count, "struct<n_bytes: long, n_tokens: long, over_limit: boolean>", WORD_SLICE_BYTES)
