@@ -97,7 +97,7 @@ class Remembered:
     ``longest`` characters are computed each time.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 400_000, longest: int = 64):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 800_000, longest: int = 64):
         self.compute, self.limit, self.longest = compute, limit, longest
         self.known: dict[str, object] = {}
 
