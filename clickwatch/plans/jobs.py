@@ -18,8 +18,9 @@ from clickwatch.operators.ctr import ctr_alerts, windowed_ctr
 from clickwatch.operators.pairing import fast_click_alerts, impression_pairs as _impression_pairs, running_gap
 from clickwatch.operators import distribution as D
 from clickwatch.operators import profile as P
-from clickwatch.plans import detection, profiling
+from clickwatch.plans import detection, insight, profiling
 from clickwatch.sources import messages as M
+from clickwatch.session import fresh_subdir
 from clickwatch.sources.event_log import read_event_log, read_table
 from clickwatch.streaming import lateness
 
@@ -305,3 +306,38 @@ def merge_alert_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive's content after upserting this run's batch alerts."""
     run = A.with_lines(all_alerts(spark, base_dir))
     return archive.merge_into_archive(read_table(spark, base_dir, "alert_archive"), run)
+
+
+# --- reports on the detectors -----------------------------------------------------------------
+
+
+def hot_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of all events per IP and hour, with the number of users behind it."""
+    return insight.hot_key_report(read_event_log(spark, base_dir))
+
+
+def ctr_threshold_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys and windows that would alert at each candidate click-through threshold."""
+    return insight.ctr_threshold_backtest(read_event_log(spark, base_dir))
+
+
+def alert_precision_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each rule's alerts that another rule confirms."""
+    return insight.alert_precision_by_rule(all_alerts(spark, base_dir))
+
+
+def flag_fraudulent_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event with a flag per rule; clean and flagged events are also written to tables of their own."""
+    events = read_event_log(spark, base_dir)
+    root = fresh_subdir(spark, "flagged-events")
+    insight.flag_fraudulent_events(events, all_alerts(spark, base_dir)).write.parquet(f"{root}/flags")
+    flags = spark.read.parquet(f"{root}/flags")
+    marked = " or ".join(name for name in flags.columns if name != "line_no")
+    for table, kept in (("flagged", marked), ("clean", f"not ({marked})")):
+        events.join(flags.where(kept), "line_no", "left_semi").write.parquet(f"{root}/{table}")
+    return flags
+
+
+def attribute_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click joined to the display that led to it."""
+    return insight.attribute_clicks(decode_messages(spark, base_dir))

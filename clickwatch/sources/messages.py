@@ -35,9 +35,10 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("ip", T.StringType()),
     T.StructField("impressionId", T.StringType()),
     T.StructField("timestamp", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 EVENT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "broker_time",
                  "event_type", "uid", "ip", "impression_id", "ts_sec", "event_time"]
 REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "broker_time", "reason", "raw_value"]
@@ -55,12 +56,13 @@ def decode_payloads(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add the event columns and ``reason`` (null when accepted) to rows of binary JSON."""
     raw = F.col(value_col)
     text = raw.cast("string")
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": "_corrupt_record"})
-    staged = df.withColumn("_p", parsed).withColumn(
+    # Read as the only element of an array: text after the object, or a second one, is then an error.
+    # The parser takes single quotes and bare NaN unless told not to.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), STRICT_JSON)
+    staged = df.withColumn("_a", parsed).withColumn("_p", F.get("_a", F.lit(0))).withColumn(
         "_bad_json",
-        raw.isNull() | (F.length(raw) == 0) | ~F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        | (F.trim(text) == "") | F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull(),
+        raw.isNull() | ~F.coalesce(F.is_valid_utf8(text), F.lit(False)) | ~text.rlike(r"(?s)^\s*\{.*\}\s*$")
+        | F.col("_p").isNull() | (F.size("_a") != 1),
     )
     p = F.col("_p")
     missing = (p["eventType"].isNull() | p["uid"].isNull() | p["ip"].isNull()
@@ -73,7 +75,7 @@ def decode_payloads(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
         "*",
         p["eventType"].alias("event_type"), p["uid"].alias("uid"), p["ip"].alias("ip"),
         p["impressionId"].alias("impression_id"), ts.alias("ts_sec"), reason.alias("reason"),
-    ).drop("_p", "_bad_json")
+    ).drop("_a", "_p", "_bad_json")
     return out.withColumn("event_time", F.timestamp_seconds("ts_sec"))
 
 

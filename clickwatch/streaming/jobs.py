@@ -21,10 +21,10 @@ from clickwatch.session import fresh_subdir
 from clickwatch.sources.event_log import read_table
 from clickwatch.sources.messages import EVENT_COLUMNS
 from clickwatch.streaming import live
-from clickwatch.streaming.replay import message_stream, segment_bounds, write_end_marker, write_segments
+from clickwatch.streaming.landing import EVENTS, QUARANTINE, land, landed
+from clickwatch.streaming.replay import last_second, message_stream, write_end_marker, write_part
 from clickwatch.streaming.sinks import read_alert_folders, write_alert_folders
 
-SEGMENT_SECONDS = 12 * 3600
 # End of the first run in the restart job: 2026-05-05 00:00:00 UTC.
 RESTART_AT = 1777939200
 LIVE_RULES = ("ctr_uid", "ctr_ip", "fast_click_uid", "fast_click_ip")
@@ -33,21 +33,19 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 
 class Replay:
-    """One run folder: replay segments, checkpoints and sinks of a streaming job."""
+    """One run folder: replayed messages, checkpoints and sinks of a streaming job."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, name: str, segment_seconds: int = SEGMENT_SECONDS):
+    def __init__(self, spark: SparkSession, base_dir: str, name: str):
         self.spark = spark
         self.root = fresh_subdir(spark, name)
         self.source = f"{self.root}/source"
         self.messages = read_table(spark, base_dir, "ad_messages")
-        self.bounds = segment_bounds(self.messages, segment_seconds)
-        # Keyed state of the latency detector needs the RocksDB state store.
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def stage(self, start: int | None = None, stop: int | None = None, end_marker: bool = False) -> None:
-        write_segments(self.messages, self.source, self.bounds, start, stop)
-        if end_marker and self.bounds:
-            write_end_marker(self.spark, self.source, self.bounds[-1] + 3600)
+        write_part(self.messages, self.source, start, stop)
+        if end_marker:
+            # Past the latest window's end, its lateness and the arrival slack.
+            write_end_marker(self.spark, self.source, last_second(self.messages) + 3600)
 
     def stream(self) -> DataFrame:
         return message_stream(self.spark, self.source)
@@ -59,7 +57,19 @@ class Replay:
                   .trigger(availableNow=True))
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        return writer.start(path or f"{self.root}/out/{name}")
+        # Keyed state needs the RocksDB store. A query copies the settings when it starts.
+        provider = "spark.sql.streaming.stateStore.providerClass"
+        before = self.spark.conf.get(provider, None)
+        self.spark.conf.set(provider, STATE_STORE)
+        try:
+            return writer.start(path or f"{self.root}/out/{name}")
+        finally:
+            self.spark.conf.set(provider, before) if before else self.spark.conf.unset(provider)
+
+    def land(self) -> StreamingQuery:
+        """Land what is staged: all events, and the quarantine of what can't be decoded."""
+        writer = land(self.stream(), f"{self.root}/landed").option("checkpointLocation", f"{self.root}/checkpoints/landed")
+        return writer.trigger(availableNow=True).start()
 
     def output(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/out/{name}")
@@ -139,12 +149,12 @@ def wall_clock_watermark_alerts(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _start_live(run: Replay) -> list[StreamingQuery]:
-    """Per rule: one query writing structured alerts, one exporting their text lines."""
+    """One query per rule that writes its alerts, and one that lands events and quarantines bad messages."""
     queries = []
     for rule in LIVE_RULES:
         events = live.decoded_stream(run.stream())
         queries.append(run.start(live.rule_alert_stream(events, rule).select(*LIVE_COLUMNS), rule))
-    return queries
+    return [*queries, run.land()]
 
 
 def _export_lines(run: Replay) -> list[StreamingQuery]:
@@ -187,19 +197,35 @@ def stream_restart_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _live_output(run)
 
 
-def land_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land decoded events (partitioned by UTC event date) and quarantined messages,
-    exactly once per message, in two runs resumed from checkpoints."""
+def _landed_run(spark: SparkSession, base_dir: str) -> Replay:
+    """All messages landed in two runs, the second resumed from the first one's checkpoint."""
     run = Replay(spark, base_dir, "land")
-    mid = run.bounds[len(run.bounds) // 2] if run.bounds else None
-    for part in ((None, mid), (mid, None)):
-        run.stage(start=part[0], stop=part[1])
-        events = live.decoded_stream(run.stream()).withColumn(
-            "event_date", F.date_from_unix_date(F.floor(F.col("ts_sec") / 86400).cast("int")))
-        rejects = live.rejected_stream(run.stream())
-        _run_all([run.start(events, "events", partition_by="event_date"),
-                  run.start(rejects, "quarantine")])
-    return run.output("events").select(*EVENT_COLUMNS, "event_date")
+    for part in ({"stop": RESTART_AT}, {"start": RESTART_AT}):
+        run.stage(**part)
+        _run_all([run.land()])
+    return run
+
+
+def land_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events landed exactly once per message, partitioned by UTC event date; bad messages go to quarantine."""
+    run = _landed_run(spark, base_dir)
+    return landed(spark, f"{run.root}/landed", EVENTS).select(*EVENT_COLUMNS, "event_date")
+
+
+def landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and partition: what the broker delivered against what the landed tables hold."""
+    run = _landed_run(spark, base_dir)
+    key = ["topic", "kafka_partition"]
+    offsets = run.messages.groupBy(*key, "kafka_offset").agg(F.count("*").alias("n"))
+    sent = offsets.groupBy(*key).agg(
+        F.sum("n").alias("delivered"), F.count("*").alias("offsets"),
+        (F.max("kafka_offset") - F.min("kafka_offset") + 1 - F.count("*")).alias("missing_offsets"))
+    found = landed(spark, f"{run.root}/landed", EVENTS).select(*key, F.lit("landed").alias("what")).union(
+        landed(spark, f"{run.root}/landed", QUARANTINE).select(*key, "reason"))
+    kinds = ["landed", "not_json", "missing_field", "bad_timestamp"]
+    held = found.groupBy(*key).agg(*(F.count_if(F.col("what") == kind).alias(kind) for kind in kinds))
+    counts = [F.coalesce(kind, F.lit(0)).alias(kind) for kind in kinds]
+    return sent.join(held, key, "left").select(*key, "delivered", "offsets", *counts, "missing_offsets")
 
 
 # --- alert sinks ------------------------------------------------------------------------------

@@ -33,9 +33,10 @@ from clickwatch.streaming.lateness import DEFAULT_LATENESS_MS, deadline_ms, on_t
 from clickwatch.streaming.running_gap import running_gap_stream
 from clickwatch.streaming.window_state import arrival_window_aggregate
 
-# How far the arrival clock trails the latest broker time seen, to absorb small
-# disorder between broker partitions.
-ARRIVAL_SLACK = "1 second"
+# How far the arrival clock trails the latest broker time seen. Messages of a broker
+# partition that lags further behind the others than this are not seen by the
+# detectors (they are landed all the same), and alerts wait this long.
+ARRIVAL_SLACK = "10 minutes"
 ARRIVAL_ORDER = ("broker_time", "topic", "kafka_partition", "kafka_offset")
 
 
@@ -46,21 +47,14 @@ def decoded_stream(messages: DataFrame, arrival_slack: str = ARRIVAL_SLACK) -> D
     within the arrival watermark catches them while keeping the state bounded.
     """
     wm = messages.withWatermark("broker_time", arrival_slack)
-    dec = decode_payloads(wm.where(F.col("topic").isin(*TOPICS)))
-    events = dec.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    dec = decode_payloads(wm)
+    # One condition with the arrival time in it: Spark then filters above the watermark, and
+    # rejected messages move the clock too.
+    accepted = F.when(F.col("broker_time").isNotNull(), F.col("reason").isNull() & F.col("topic").isin(*TOPICS))
+    events = dec.where(accepted).select(*EVENT_COLUMNS)
     return events.dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
-def rejected_stream(messages: DataFrame, arrival_slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Messages -> quarantined rows with their reason, each (topic, partition, offset) once."""
-    wm = messages.withWatermark("broker_time", arrival_slack)
-    dec = decode_payloads(wm.where(F.col("topic").isin(*TOPICS)))
-    rej = dec.where(F.col("reason").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", "broker_time", "reason",
-        F.col("msg_value").alias("raw_value"))
-    return rej.dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def arrival_hook(lateness_ms: int = DEFAULT_LATENESS_MS) -> WindowHook:
     """Window hook applying the arrival-time rule and closing windows on the arrival clock."""
 
@@ -133,7 +127,7 @@ def wall_clock_ctr_alerts(events: DataFrame, key: str = "uid", size: int = 60, s
     """
 
     def transform(df: DataFrame) -> DataFrame:
-        kept = df.where(F.unix_millis(F.current_timestamp()) < F.col("window_end") * 1000 + lag_seconds * 1000)
+        kept = df.where(on_time(F.current_timestamp(), "window_end", lag_seconds * 1000))
         return kept.withColumn("_close_ms", deadline_ms("window_end", lag_seconds * 1000))
 
     hook = WindowHook(carry=ARRIVAL_ORDER, transform=transform, aggregate=arrival_window_aggregate)

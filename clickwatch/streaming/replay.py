@@ -1,13 +1,14 @@
 """Replaying an archive of broker messages as a file stream.
 
 A backfill or a test feeds the live job from an archived table of messages
-instead of the broker. The archive is laid out as time-ordered segment files:
-each segment holds the messages whose broker time falls in one interval and is
-written after the previous one, so a file-stream source with
-``maxFilesPerTrigger=1`` reads the archive in broker-time order, one segment per
-micro-batch. An optional end marker (a message with no payload, stamped after
-everything else) lets the arrival-time watermark pass the last windows so that
-they close; it is rejected by the decoder and never becomes an event.
+instead of the broker. A part of the archive, up to a point of broker time, is
+written in one distributed job; a stream then reads what is there and, after a
+restart, what was added. The arrival clock moves between micro-batches only, so
+the order of files within a part doesn't matter.
+
+An end marker (a message with no payload, stamped after everything else) lets the
+clock pass the last windows so that they close; the decoder rejects it and it
+never becomes an event.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwatch.sources.messages import decode_payloads
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_key", T.BinaryType()),
     T.StructField("msg_value", T.BinaryType()),
@@ -29,37 +32,19 @@ MESSAGE_SCHEMA = T.StructType([
 END_MARKER_OFFSET = -1
 
 
-def segment_bounds(messages: DataFrame, segment_seconds: int) -> list[int]:
-    """Segment boundaries (epoch seconds) covering the archive's broker times.
-
-    Computed by one small aggregate; only the two extremes reach the driver.
-    """
-    row = messages.agg(F.min(F.unix_seconds("broker_time")).alias("lo"),
-                       F.max(F.unix_seconds("broker_time")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return []
-    start = (int(row["lo"]) // segment_seconds) * segment_seconds
-    bounds = [start]
-    while bounds[-1] <= int(row["hi"]):
-        bounds.append(bounds[-1] + segment_seconds)
-    return bounds
+def write_part(messages: DataFrame, source_dir: str, start: int | None = None, stop: int | None = None) -> None:
+    """Append the messages with ``start <= broker time < stop`` (epoch seconds, open if None)."""
+    if start is not None:
+        messages = messages.where(F.col("broker_time") >= F.timestamp_seconds(F.lit(start)))
+    if stop is not None:
+        messages = messages.where(F.col("broker_time") < F.timestamp_seconds(F.lit(stop)))
+    messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").parquet(source_dir)
 
 
-def write_segments(messages: DataFrame, source_dir: str, bounds: list[int],
-                   start: int | None = None, stop: int | None = None) -> int:
-    """Append the segments between ``start`` and ``stop`` (epoch seconds) to ``source_dir``,
-    in broker-time order. Returns the number of segments written."""
-    written = 0
-    for lo, hi in zip(bounds, bounds[1:]):
-        if start is not None and lo < start:
-            continue
-        if stop is not None and hi > stop:
-            break
-        seg = messages.where((F.col("broker_time") >= F.timestamp_seconds(F.lit(lo)))
-                             & (F.col("broker_time") < F.timestamp_seconds(F.lit(hi))))
-        seg.select(*MESSAGE_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(source_dir)
-        written += 1
-    return written
+def last_second(messages: DataFrame) -> int:
+    """The latest second that an arrival or an accepted event is stamped with; 0 without messages."""
+    latest = F.greatest(F.unix_seconds("broker_time"), "ts_sec")
+    return decode_payloads(messages).agg(F.max(latest)).first()[0] or 0
 
 
 def write_end_marker(spark: SparkSession, source_dir: str, after_epoch_sec: int) -> None:
@@ -72,7 +57,7 @@ def write_end_marker(spark: SparkSession, source_dir: str, after_epoch_sec: int)
     marker.coalesce(1).write.mode("append").parquet(source_dir)
 
 
-def message_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read replay segments as a stream, one segment per micro-batch."""
-    return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-            .parquet(source_dir))
+def message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read replayed parts as a stream, all that is there in one micro-batch unless limited."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source_dir)

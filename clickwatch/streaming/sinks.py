@@ -34,7 +34,8 @@ def read_alert_folders(spark: SparkSession, root: str, folders: list[str]) -> Da
     out = None
     for sink_dir in folders:
         path = f"{root}/{sink_dir}"
-        part = (spark.read.schema("value string, bucket string").option("basePath", path).text(path)
+        part = (spark.read.schema("value string, bucket string").option("basePath", path)
+                .option("lineSep", "\n").text(path)
                 .select(F.lit(sink_dir).alias("sink_dir"), "bucket", F.col("value").alias("line")))
         out = part if out is None else out.unionByName(part)
     if out is None:
