@@ -21,7 +21,7 @@ from clickwatch.operators import profile as P
 from clickwatch.plans import detection, insight, profiling
 from clickwatch.sources import messages as M
 from clickwatch.session import fresh_subdir
-from clickwatch.sources.event_log import read_event_log, read_table
+from clickwatch.sources.event_log import read_event_log, read_table, scan_jsonl_dump, write_jsonl_dump
 from clickwatch.streaming import lateness
 
 # --- live detectors, in batch over the event dump -------------------------------------------
@@ -214,8 +214,25 @@ def event_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offline_profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The profile's headline figures in one row."""
-    return profiling.profile_summary(read_event_log(spark, base_dir))
+    """The whole profile of the dump, written to a folder of its own; returns the headline figures."""
+    root = fresh_subdir(spark, "profile")
+    profiling.write_profile(read_event_log(spark, base_dir), root)
+    return spark.read.parquet(f"{root}/summary")
+
+
+def load_stream_dump(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broker messages extracted to a JSON Lines dump and loaded as an event table,
+    events with missing fields included."""
+    path = fresh_subdir(spark, "stream-dump")
+    write_jsonl_dump(read_table(spark, base_dir, "ad_messages"), path)
+    return scan_jsonl_dump(spark, path).drop("line_no")
+
+
+def profile_stream_dump(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole profile of the dump extracted from the broker; returns every histogram and curve."""
+    root = fresh_subdir(spark, "profile")
+    profiling.write_profile(load_stream_dump(spark, base_dir), root)
+    return profiling.read_charts(spark, root)
 
 
 # --- distributions of per-key statistics ------------------------------------------------------

@@ -1,28 +1,76 @@
-"""The offline profiling job: headline figures of an event dump in one row.
+"""The offline profiling job over an event dump, for choosing thresholds.
 
-Each figure is computed by its own aggregate over the dump (or over the per-key
-tables the profile builds anyway) and attached as a scalar subquery, so the job
-is a handful of independent aggregations with no join and no driver-side step.
+``write_profile`` computes the delay and click-through tables of every user and IP
+once and writes them; the headline figures, the histograms and the density curves
+are then taken from these tables, which are far smaller than the dump. Each
+headline figure is an aggregate of its own, attached as a scalar subquery, so
+there is no join and no driver-side step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwatch.functions.expressions import is_click, is_display, plain_ratio
+from clickwatch.operators import distribution as D
 from clickwatch.operators import profile as P
 
+KEYS = ("uid", "ip")
+# Bandwidth of the click-through curve per key; None leaves it to Scott's rule.
+CTR_BANDWIDTH = {"uid": 0.1, "ip": None}
+CHART_COLUMNS = ["position", "lo", "hi", "n", "density"]
 
-def profile_summary(events: DataFrame) -> DataFrame:
+
+def write_profile(events: DataFrame, root: str) -> None:
+    """Write the whole profile under ``root``: ``ctr_<key>`` and ``delay_<key>`` for users and
+    IPs, the one-row ``summary``, and ``charts`` (see ``read_charts``)."""
+    spark = events.sparkSession
+    ctr, delay = {}, {}
+    for key in KEYS:
+        P.lifetime_ctr(events, key).write.parquet(f"{root}/ctr_{key}")
+        P.click_delay_stats(P.click_delay(events, key), key).write.parquet(f"{root}/delay_{key}")
+        ctr[key], delay[key] = (spark.read.parquet(f"{root}/{table}_{key}") for table in ("ctr", "delay"))
+    profile_summary(events, ctr["uid"], ctr["ip"]).write.parquet(f"{root}/summary")
+    for key in KEYS:
+        for chart, rows in profile_charts(key, ctr[key], delay[key]).items():
+            rows.write.parquet(f"{root}/charts/chart={chart}/key_column={key}")
+
+
+def read_charts(spark: SparkSession, root: str) -> DataFrame:
+    """The charts of a written profile: ``chart, key_column, position, lo, hi, n, density``."""
+    return spark.read.parquet(f"{root}/charts").select("chart", "key_column", *CHART_COLUMNS)
+
+
+def profile_charts(key: str, ctr: DataFrame, delay: DataFrame) -> dict[str, DataFrame]:
+    """The histograms and density curves of one key's tables, by chart name.
+
+    One row per bin or curve point with ``CHART_COLUMNS``. A curve point has
+    ``lo = hi`` and no ``n``; the ten-bin histogram has no ``density``.
+    """
+    bins = {"ctr_histogram": D.histogram(ctr, "ctr", 10).withColumn("density", F.lit(None).cast("double")),
+            "delay_distribution": D.density_histogram(delay, "mean_delay"),
+            "ctr_distribution": D.density_histogram(ctr, "ctr")}
+    curves = {"delay_density": D.kernel_density(delay, "mean_delay"),
+              "ctr_density": D.kernel_density(ctr, "ctr", CTR_BANDWIDTH[key])}
+    charts = {name: df.toDF(*CHART_COLUMNS) for name, df in bins.items()}
+    for name, df in curves.items():
+        charts[name] = df.select("point_index", "point", "point", F.lit(None).cast("long"), "density").toDF(*CHART_COLUMNS)
+    return charts
+
+
+def profile_summary(events: DataFrame, uid_ctr: DataFrame | None = None, ip_ctr: DataFrame | None = None) -> DataFrame:
     """``events, clicks, displays, impressions, max_events_per_impression, global_ctr,
-    users, ips, heavy_ctr_min, heavy_ctr_max, single_clicker_mean_ctr``."""
+    users, ips, heavy_ctr_min, heavy_ctr_max, single_clicker_mean_ctr``.
+
+    The lifetime click-through tables may be passed where they exist already.
+    """
     imp = P.impression_sizes(events).agg(
         F.struct(F.count(F.lit(1)).alias("n"), F.max("events").alias("mx")).alias("s")).select("s").scalar()
-    uid_ctr = P.lifetime_ctr(events, "uid")
+    uid_ctr = P.lifetime_ctr(events, "uid") if uid_ctr is None else uid_ctr
+    ip_ctr = P.lifetime_ctr(events, "ip") if ip_ctr is None else ip_ctr
     users = uid_ctr.agg(F.count(F.lit(1)).alias("v")).select("v").scalar()
-    ips = (events.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("_c"))
-           .agg(F.count(F.lit(1)).alias("v")).select("v").scalar())
+    ips = ip_ctr.agg(F.count(F.lit(1)).alias("v")).select("v").scalar()
     heavy = P.heavy_clicker_ctr_range(uid_ctr).select(F.struct("min_ctr", "max_ctr").alias("s")).scalar()
     single = P.single_clicker_mean_ctr(uid_ctr).select("mean_ctr").scalar()
     counts = events.agg(

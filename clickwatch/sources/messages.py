@@ -9,7 +9,8 @@ Decoding rules (one declared schema for batch and streaming):
 
 * the value must be valid UTF-8 holding a JSON object; only its top-level fields
   ``eventType``, ``uid``, ``ip``, ``impressionId`` and ``timestamp`` are read and
-  all five must be present and not JSON null; other fields are skipped unparsed;
+  all five must be present and not JSON null; ``ua`` is read where it is given and
+  other fields are skipped unparsed;
 * text fields are kept exactly; a JSON number in a text field becomes its text;
 * ``timestamp`` is a JSON number or a string holding one, truncated toward zero,
   and must lie in 0..253402300799 (year 9999), the range a timestamp can hold.
@@ -35,6 +36,7 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("ip", T.StringType()),
     T.StructField("impressionId", T.StringType()),
     T.StructField("timestamp", T.StringType()),
+    T.StructField("ua", T.StringType()),
 ])
 
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -74,7 +76,7 @@ def decode_payloads(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     out = staged.select(
         "*",
         p["eventType"].alias("event_type"), p["uid"].alias("uid"), p["ip"].alias("ip"),
-        p["impressionId"].alias("impression_id"), ts.alias("ts_sec"), reason.alias("reason"),
+        p["impressionId"].alias("impression_id"), ts.alias("ts_sec"), p["ua"].alias("ua"), reason.alias("reason"),
     ).drop("_a", "_p", "_bad_json")
     return out.withColumn("event_time", F.timestamp_seconds("ts_sec"))
 

@@ -216,15 +216,18 @@ def test_alert_line_format(spark):
     assert got["fast_click_uid"][1].endswith(",0.0)")
 
 
-def test_jsonl_dump_scan(spark, tmp_path):
-    # Made-up dump lines; the third is deliberately broken.
+def test_jsonl_dump_scan_keeps_incomplete_lines(spark, tmp_path):
+    # Made-up dump lines; the third is deliberately broken, the fourth has no IP and a bad time.
     path = tmp_path / "dump.json"
-    path.write_text("\n".join([WIRE, WIRE.replace('"click"', '"display"'), WIRE[:30]]) + "\n")
+    path.write_text("\n".join([WIRE, WIRE.replace('"click"', '"display"'), WIRE[:30],
+                               '{"eventType": "click", "uid": "only", "timestamp": "soon", "ua": "x"}']) + "\n")
     from clickwatch.sources.event_log import EVENT_LOG_COLUMNS, scan_jsonl_dump
 
     df = scan_jsonl_dump(spark, str(path))
     assert df.columns == EVENT_LOG_COLUMNS
-    assert sorted(r["event_type"] for r in df.collect()) == ["click", "display"]
+    rows = df.collect()
+    assert sorted(r["event_type"] for r in rows) == ["click", "click", "display"]
+    assert [tuple(r)[1:] for r in rows if r["uid"] == "only"] == [("click", "only", None, None, None, "x")]
 
 
 def test_windows_when_slide_does_not_divide_size(spark):
