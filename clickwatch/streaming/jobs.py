@@ -15,21 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwatch.operators.alerts import ALERT_COLUMNS, alert_lines
+from clickwatch.operators.alerts import alert_lines
 from clickwatch.plans import jobs as batch_jobs
 from clickwatch.session import fresh_subdir
 from clickwatch.sources.event_log import read_table
 from clickwatch.sources.messages import EVENT_COLUMNS
-from clickwatch.streaming import live
-from clickwatch.streaming.landing import EVENTS, QUARANTINE, land, landed
+from clickwatch.streaming import live, service
+from clickwatch.streaming.correction import compare_alerts, full_alerts
+from clickwatch.streaming.landing import EVENTS, QUARANTINE, landed
 from clickwatch.streaming.replay import last_second, message_stream, write_end_marker, write_part
 from clickwatch.streaming.sinks import read_alert_folders, write_alert_folders
 
 # End of the first run in the restart job: 2026-05-05 00:00:00 UTC.
 RESTART_AT = 1777939200
-LIVE_RULES = ("ctr_uid", "ctr_ip", "fast_click_uid", "fast_click_ip")
-LIVE_COLUMNS = [*ALERT_COLUMNS, "line", "bucket"]
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Take all that is there, then stop.
+ONCE = {"availableNow": True}
 
 
 class Replay:
@@ -50,27 +50,6 @@ class Replay:
     def stream(self) -> DataFrame:
         return message_stream(self.spark, self.source)
 
-    def start(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by: str | None = None,
-              path: str | None = None) -> StreamingQuery:
-        writer = (df.writeStream.format(fmt).outputMode("append")
-                  .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-                  .trigger(availableNow=True))
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        # Keyed state needs the RocksDB store. A query copies the settings when it starts.
-        provider = "spark.sql.streaming.stateStore.providerClass"
-        before = self.spark.conf.get(provider, None)
-        self.spark.conf.set(provider, STATE_STORE)
-        try:
-            return writer.start(path or f"{self.root}/out/{name}")
-        finally:
-            self.spark.conf.set(provider, before) if before else self.spark.conf.unset(provider)
-
-    def land(self) -> StreamingQuery:
-        """Land what is staged: all events, and the quarantine of what can't be decoded."""
-        writer = land(self.stream(), f"{self.root}/landed").option("checkpointLocation", f"{self.root}/checkpoints/landed")
-        return writer.trigger(availableNow=True).start()
-
     def output(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/out/{name}")
 
@@ -87,7 +66,7 @@ def _single(spark: SparkSession, base_dir: str, name: str,
     run = Replay(spark, base_dir, name)
     run.stage(end_marker=True)
     events = live.decoded_stream(run.stream())
-    _run_all([run.start(build(events), name)])
+    _run_all([service.start_query(build(events), run.root, name, ONCE)])
     return run.output(name)
 
 
@@ -148,53 +127,29 @@ def wall_clock_watermark_alerts(spark: SparkSession, base_dir: str) -> DataFrame
 # --- the live job -----------------------------------------------------------------------------
 
 
-def _start_live(run: Replay) -> list[StreamingQuery]:
-    """One query per rule that writes its alerts, and one that lands events and quarantines bad messages."""
-    queries = []
-    for rule in LIVE_RULES:
-        events = live.decoded_stream(run.stream())
-        queries.append(run.start(live.rule_alert_stream(events, rule).select(*LIVE_COLUMNS), rule))
-    return [*queries, run.land()]
-
-
-def _export_lines(run: Replay) -> list[StreamingQuery]:
-    from clickwatch.operators.alerts import SINK_DIRS
-
-    queries = []
-    for rule in LIVE_RULES:
-        alerts = run.spark.readStream.schema(run.output(rule).schema).parquet(f"{run.root}/out/{rule}")
-        queries.append(run.start(alerts.select("line", "bucket"), f"{rule}-lines", fmt="text",
-                                 partition_by="bucket", path=f"{run.root}/sinks/{SINK_DIRS[rule]}"))
-    return queries
-
-
-def _live_output(run: Replay) -> DataFrame:
-    out = None
-    for rule in LIVE_RULES:
-        part = run.output(rule).select(*LIVE_COLUMNS)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def live_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live job over the replayed stream: four rules, each with its own query,
     checkpoint and text folder; returns every alert written."""
     run = Replay(spark, base_dir, "live")
     run.stage(end_marker=True)
-    _run_all(_start_live(run))
-    _run_all(_export_lines(run))
-    return _live_output(run)
+    _run_all(service.start_detection(run.stream(), run.root, ONCE))
+    _run_all(service.start_line_export(spark, run.root, ONCE))
+    return service.live_alerts(spark, run.root)
 
 
 def stream_restart_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live job stopped at a point in the stream and restarted from its checkpoints."""
     run = Replay(spark, base_dir, "restart")
-    run.stage(stop=RESTART_AT)
-    _run_all(_start_live(run))
-    run.stage(start=RESTART_AT, end_marker=True)
-    _run_all(_start_live(run))
-    _run_all(_export_lines(run))
-    return _live_output(run)
+    for part in ({"stop": RESTART_AT}, {"start": RESTART_AT, "end_marker": True}):
+        run.stage(**part)
+        _run_all(service.start_detection(run.stream(), run.root, ONCE))
+        _run_all(service.start_line_export(spark, run.root, ONCE))
+    return service.live_alerts(spark, run.root)
+
+
+def correct_live_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live job's alerts next to those that late events would have given."""
+    return compare_alerts(live_detection_job(spark, base_dir), full_alerts(batch_jobs.decode_messages(spark, base_dir)))
 
 
 def _landed_run(spark: SparkSession, base_dir: str) -> Replay:
@@ -202,7 +157,7 @@ def _landed_run(spark: SparkSession, base_dir: str) -> Replay:
     run = Replay(spark, base_dir, "land")
     for part in ({"stop": RESTART_AT}, {"start": RESTART_AT}):
         run.stage(**part)
-        _run_all([run.land()])
+        _run_all([service.start_landing(run.stream(), run.root, ONCE)])
     return run
 
 

@@ -34,9 +34,10 @@ def read_alert_folders(spark: SparkSession, root: str, folders: list[str]) -> Da
     out = None
     for sink_dir in folders:
         path = f"{root}/{sink_dir}"
-        part = (spark.read.schema("value string, bucket string").option("basePath", path)
-                .option("lineSep", "\n").text(path)
-                .select(F.lit(sink_dir).alias("sink_dir"), "bucket", F.col("value").alias("line")))
+        # The hour is taken from the path, as a folder without alerts has no bucket column.
+        hour = F.regexp_extract("_metadata.file_path", "bucket=([^/]+)", 1)
+        part = (spark.read.option("lineSep", "\n").text(path)
+                .select(F.lit(sink_dir).alias("sink_dir"), hour.alias("bucket"), F.col("value").alias("line")))
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], "sink_dir string, bucket string, line string")

@@ -9,14 +9,19 @@ event-time timer at the window's closing instant, and emits the accumulator when
 the broker-time watermark passes it. The accumulators are the same as the batch
 aggregates: row count, click count, min/max event time, and the earliest row by
 arrival order with its carried keys.
+
+Rows are combined by (key, window) in Arrow batches before the shuffle, so a hot key
+sends one row per window and batch, however many events it has.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +40,33 @@ ACC_SCHEMA = T.StructType([
     T.StructField("f_c0", T.StringType()), T.StructField("f_c1", T.StringType()),
 ])
 
+SUMS = ["w_n", "w_clicks", "w_t0", "w_t1", "w_close_ms"]
 ORDER_COLUMNS = ["w_ord_bt", "topic", "kafka_partition", "kafka_offset"]
+FIRST = [*ORDER_COLUMNS, "w_c0", "w_c1"]
+
+
+def combine_rows(group_cols: Sequence[str], first: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per group of each batch: ``SUMS``, and the ``first`` columns of the row that arrived first."""
+    how = dict(zip(SUMS, ["sum", "sum", "min", "max", "min"], strict=True))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_nulls = pc.ScalarAggregateOptions(skip_nulls=False)
+        steps = [*how.items(), *((name, "first", with_nulls) for name in first)]
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if first:
+                table = table.sort_by([(name, "ascending") for name in ORDER_COLUMNS])
+            found = table.group_by(list(group_cols), use_threads=False).aggregate(steps)
+            columns = [found[name] for name in group_cols] + [found[f"{step[0]}_{step[1]}"] for step in steps]
+            yield from pa.table(columns, [*group_cols, *(step[0] for step in steps)]).to_batches()
+
+    return run
+
+
+def merge(a: tuple, b: tuple) -> tuple:
+    """Two accumulators of one window as one."""
+    first = a[5:] if a[5] is None or a[5:9] <= b[5:9] else b[5:]
+    return a[0] + b[0], a[1] + b[1], min(a[2], b[2]), max(a[3], b[3]), min(a[4], b[4]), *first
 
 
 class WindowAccumulator(StatefulProcessor):
@@ -51,27 +82,16 @@ class WindowAccumulator(StatefulProcessor):
         self.acc = handle.getValueState("acc", ACC_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        n = len(pdf)
-        clicks = int(pdf["w_click"].sum()) if "w_click" in pdf else 0
-        tmin = int(pdf["ts_sec"].min())
-        tmax = int(pdf["ts_sec"].max())
-        first = (None, None, None, None, None, None)
-        if self.kind == "pair":
-            srt = pdf.sort_values(ORDER_COLUMNS, kind="mergesort").iloc[0]
-            first = (int(srt["w_ord_bt"]), srt["topic"], int(srt["kafka_partition"]), int(srt["kafka_offset"]),
-                     srt.get("w_c0"), srt.get("w_c1"))
-        if self.acc.exists():
-            old = self.acc.get()
-            close_ms = int(old[4])
-            if self.kind == "pair" and old[5] is not None and tuple(old[5:9]) <= first[:4]:
-                first = tuple(old[5:11])
-            n, clicks = n + int(old[0]), clicks + int(old[1])
-            tmin, tmax = min(tmin, int(old[2])), max(tmax, int(old[3]))
-        else:
-            close_ms = int(pdf["w_close_ms"].iloc[0])
-            self.handle.registerTimer(close_ms)
-        self.acc.update((n, clicks, tmin, tmax, close_ms, *first))
+        columns = SUMS + (FIRST if self.kind == "pair" else [])
+        known = self.acc.exists()
+        found = tuple(self.acc.get()) if known else None
+        for pdf in rows:
+            for row in zip(*(pdf[name].tolist() for name in columns), strict=True):
+                row += (None,) * (len(ACC_SCHEMA) - len(row))
+                found = row if found is None else merge(found, row)
+        if not known:
+            self.handle.registerTimer(found[4])
+        self.acc.update(found)
         yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -97,13 +117,15 @@ def arrival_window_aggregate(rows: DataFrame, group_cols: Sequence[str], kind: s
     if len(carry) > 2:
         raise ValueError("at most two carried columns")
     # Column names crossing into the processor must not start with an underscore.
-    sel = [*group_cols, "ts_sec", F.col("_close_ms").alias("w_close_ms")]
-    if kind == "ctr":
-        sel.append(F.col("_click").alias("w_click"))
+    sums = [F.lit(1).cast("long"), F.col("_click").cast("long") if kind == "ctr" else F.lit(0).cast("long"),
+            F.col("ts_sec"), F.col("ts_sec"), F.col("_close_ms")]
+    sel = [*group_cols, *(column.alias(name) for name, column in zip(SUMS, sums, strict=True))]
     if kind == "pair":
-        sel += [F.unix_micros("broker_time").alias("w_ord_bt"), "topic", "kafka_partition", "kafka_offset"]
-        sel += [F.col(c).alias(f"w_c{i}") for i, c in enumerate(carry)]
+        carried = [F.col(c) for c in carry] + [F.lit(None).cast("string")] * (2 - len(carry))
+        sel += [F.unix_micros("broker_time").alias("w_ord_bt"), *ORDER_COLUMNS[1:],
+                carried[0].alias("w_c0"), carried[1].alias("w_c1")]
     inp = rows.select(*sel)
+    inp = inp.mapInArrow(combine_rows(group_cols, FIRST if kind == "pair" else []), inp.schema)
     extra = {"ctr": ["w_clicks", "w_n"], "span": ["w_n", "w_t0", "w_t1"],
              "pair": ["w_n", "w_t0", "w_t1", "w_c0", "w_c1"]}[kind]
     fields = [T.StructField(c, rows.schema[c].dataType) for c in group_cols]

@@ -6,11 +6,16 @@ The messages are made up for the tests.
 import json
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
+from clickwatch.operators.alerts import SINK_DIRS
 from clickwatch.streaming import jobs as stream_jobs
+from clickwatch.streaming import service
 from clickwatch.streaming.landing import EVENTS, QUARANTINE, land, landed
-from clickwatch.streaming.replay import MESSAGE_SCHEMA, message_stream, write_part
+from clickwatch.streaming.replay import MESSAGE_SCHEMA, message_stream, write_end_marker, write_part
+from clickwatch.streaming.sinks import read_alert_folders
+from clickwatch.streaming.window_state import FIRST, SUMS, combine_rows, merge
 
 T0 = 1777939200 - 3600
 
@@ -56,3 +61,49 @@ def test_a_restart_before_the_first_message_changes_nothing(spark, tmp_path):
     base = archive(spark, tmp_path, shown)
     alerts = stream_jobs.stream_restart_alerts(spark, base).where("rule = 'ctr_uid'").collect()
     assert alerts and all(r["clicks"] == 8 and r["metric"] == pytest.approx(0.5) for r in alerts)
+
+
+def test_a_running_job_writes_every_alert_as_a_line_once(spark, tmp_path):
+    shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
+    messages = spark.createDataFrame([*shown, message(0, 99, T0, value="{broken")], MESSAGE_SCHEMA)
+    root = str(tmp_path / "job")
+    for rows in (messages, None):  # started again, the job goes on where it stopped
+        if rows is None:
+            write_end_marker(spark, f"{tmp_path}/source", T0 + 3600)
+        else:
+            write_part(rows, f"{tmp_path}/source")
+        queries = service.start_live_job(message_stream(spark, f"{tmp_path}/source"), root, "1 second")
+        for query in queries:
+            query.processAllAvailable()
+        for query in queries:
+            query.stop()
+    alerts = service.live_alerts(spark, root)
+    assert {(r["rule"], r["clicks"]) for r in alerts.collect()} == {("ctr_uid", 8), ("ctr_ip", 8)}
+    lines = read_alert_folders(spark, f"{root}/sinks", list(SINK_DIRS.values()))
+    written = sorted((r["bucket"], r["line"]) for r in lines.collect())
+    assert written == sorted((r["bucket"], r["line"]) for r in alerts.collect())
+    rejects = {r["reason"] for r in landed(spark, f"{root}/landed", QUARANTINE).where("kafka_offset >= 0").collect()}
+    assert rejects == {"not_json"}
+
+
+def test_corrections_name_what_late_events_change(spark, tmp_path):
+    clicks = [message(0, n, T0 + n, kind="click" if n < 4 else "display") for n in range(9)]
+    late = [message(1, 0, T0 + 500, ts=T0 + 5, kind="click")]
+    missed = [message(2, n, T0 + 500, ts=T0 + n, uid="v", kind="click" if n < 4 else "display") for n in range(9)]
+    base = archive(spark, tmp_path, clicks + late + missed)
+    found = stream_jobs.correct_live_alerts(spark, base).where("rule = 'ctr_uid'").collect()
+    seen = {(r["alert_key"], r["status"], r["live_clicks"], r["full_clicks"]) for r in found}
+    # The late click makes as many clicks as displays, which is no alert.
+    assert seen == {("u", "withdrawn", 4, None), ("v", "missed", None, 4)}
+
+
+def test_combined_rows_equal_single_ones(spark):
+    columns = ["uid", *SUMS, *FIRST]
+    rows = [("hot", 1, n % 2, 100 - n, 100 - n, 5, 50 - n % 7, "clicks", n % 3, n, f"c{n}", "d") for n in range(50)]
+    table = pa.table(dict(zip(columns, map(list, zip(*rows, strict=True)), strict=True)))
+    (whole,) = pa.Table.from_batches(combine_rows(["uid"], FIRST)(iter(table.to_batches()))).to_pylist()
+    single = rows[0][1:]
+    for row in rows[1:]:
+        single = merge(single, row[1:])
+    assert tuple(whole.values())[1:] == single
+    assert single[:4] == (50, 25, 51, 100) and single[9] == "c6"
