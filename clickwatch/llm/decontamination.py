@@ -12,7 +12,7 @@ taken in blocks of bounded size, and each block is compared with all documents.
 
 Defined cases: null texts and items hold nothing; an item under ``LEAST_CHARS``
 characters is no evidence and is skipped; equal items are reported each under
-their own id; repeated rows are reported alike; an empty table on either side
+their own id, also without one; repeated rows are reported alike; an empty table on either side
 gives an empty result.
 """
 
@@ -96,7 +96,10 @@ class Matcher:
         return {"items": self.items, "automaton": None}  # built once in each worker
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        """(item_id, distance, start, length) of each item's best place in a text, in normalised characters."""
+        """(item_id, distance, start, length) of each item's best place in a text, in order of place.
+
+        Places count normalised characters.
+        """
         if self.automaton is None:
             self.build()
         text = normalise(text)
@@ -112,7 +115,7 @@ class Matcher:
             if best[0] <= budget:
                 start = max(0, best[2] + best[1] - len(item))
                 found.append((item_id, best[0], start, best[2] + best[1] - start))
-        return sorted(found)
+        return sorted(found, key=lambda hit: hit[2:])
 
 
 def _windows(starts: set[int], size: int, budget: int) -> Iterator[tuple[int, int]]:

@@ -17,6 +17,7 @@ null; a reference to no call is an error of the arguments.
 from __future__ import annotations
 
 import json
+import re
 from functools import reduce
 
 import pyarrow as pa
@@ -47,9 +48,10 @@ def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{path}: not one of the allowed values")
-    if "minimum" in schema and value < schema["minimum"]:
+    number = isinstance(value, _TYPES["number"]) and not isinstance(value, bool)
+    if number and "minimum" in schema and value < schema["minimum"]:
         found.append(f"{path}: below {schema['minimum']}")
-    if "maximum" in schema and value > schema["maximum"]:
+    if number and "maximum" in schema and value > schema["maximum"]:
         found.append(f"{path}: above {schema['maximum']}")
     if isinstance(value, dict):
         fields = schema.get("properties", {})
@@ -66,19 +68,25 @@ def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
 
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces, so that equal values have equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _escape(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def _escape(text: str) -> str:
+    """Half of a surrogate pair has no UTF-8 form, so it stays an escape."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def _write(schemas: dict[str, dict]):
     def one(call_id, name, arguments, result) -> dict:
         try:
             value = json.loads(arguments or "{}")
-        except ValueError:
+            canonical([value])
+        except (ValueError, RecursionError):  # broken, or nested too deep
             value, errors = arguments, ["$: not JSON"]
         else:
             errors = schema_errors(value, schemas[name]) if name in schemas else [f"no tool {name}"]
         line = canonical({"arguments": value, "id": call_id, "name": name, "result": result})
-        return {"line": line, "errors": errors}
+        return {"line": line, "errors": list(map(_escape, errors))}
 
     def write(ids: pa.Array, names: pa.Array, arguments: pa.Array, results: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in (ids, names, arguments, results)), strict=True)

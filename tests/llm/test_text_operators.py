@@ -170,9 +170,9 @@ def test_benchmark_items_are_found_with_small_edits_only(spark):
         ],
         "doc_id long, text string",
     ).withColumn("_hits", F.lit(7))
-    items = spark.createDataFrame([(7, item), (8, item), (9, "short"), (10, None)], "item_id long, text string")
+    items = spark.createDataFrame([(7, item), (None, item), (9, "short"), (10, None)], "item_id long, text string")
     hits = {(r["doc_id"], r["item_id"]): r["distance"] for r in benchmark_hits(docs, items).collect()}
-    assert set(hits) == {(1, 7), (1, 8), (2, 7), (2, 8)} and hits[1, 7] == 0 and hits[2, 7] > 0
+    assert set(hits) == {(1, 7), (1, None), (2, 7), (2, None)} and hits[1, 7] == 0 and hits[2, 7] > 0
     assert sorted(r["doc_id"] for r in drop_contaminated(docs, items).collect()) == [3, 4, 5]
     assert benchmark_hits(docs, items.limit(0)).count() == 0
 
