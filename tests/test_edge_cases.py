@@ -185,9 +185,10 @@ def test_histogram_of_constant_values_and_of_nothing(spark):
 @pytest.mark.parametrize("values", [[5.0], [1.0, 2.0], [0.125, 3, 6, 7, 9, 13, 20, 22, 45],
                                     list(np.random.default_rng(7).normal(size=503)),
                                     [0.0] * 40 + [1.0] * 3])
-def test_exact_quantiles_match_numpy(spark, values):
+@pytest.mark.parametrize("accuracy", [10000, 20])
+def test_exact_quantiles_match_numpy(spark, values, accuracy):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    row = quantile_frame(df, "v", [0.25, 0.5, 0.75]).first()
+    row = quantile_frame(df, "v", [0.25, 0.5, 0.75], accuracy).first()
     want = np.percentile(np.array(values), [25, 50, 75])
     assert [row["q0"], row["q1"], row["q2"]] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
 
