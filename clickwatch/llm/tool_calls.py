@@ -78,15 +78,16 @@ def _escape(text: str) -> str:
 
 def _write(schemas: dict[str, dict]):
     def one(call_id, name, arguments, result) -> dict:
+        def line(value: object) -> str:
+            return canonical({"arguments": value, "id": call_id, "name": name, "result": result})
+
         try:
             value = json.loads(arguments or "{}")
-            canonical([value])
+            written = line(value)
         except (ValueError, RecursionError):  # broken, or nested too deep
-            value, errors = arguments, ["$: not JSON"]
-        else:
-            errors = schema_errors(value, schemas[name]) if name in schemas else [f"no tool {name}"]
-        line = canonical({"arguments": value, "id": call_id, "name": name, "result": result})
-        return {"line": line, "errors": list(map(_escape, errors))}
+            return {"line": line(arguments), "errors": ["$: not JSON"]}
+        errors = schema_errors(value, schemas[name]) if name in schemas else [f"no tool {name}"]
+        return {"line": written, "errors": list(map(_escape, errors))}
 
     def write(ids: pa.Array, names: pa.Array, arguments: pa.Array, results: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in (ids, names, arguments, results)), strict=True)
