@@ -25,8 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_LENGTH = 16
-# Possessive, so that no character is read more than twice.
-CANDIDATE = rf"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])[A-Za-z0-9+/=_-]{{{LEAST_LENGTH},}}+"
+KEY = "[A-Za-z0-9+/_-]"
+# '=' counts only as padding at the end: in NAME=value the name belongs to the text before the value.
+PADDED = "(?![A-Za-z0-9+/=_-])"
+# Possessive, so that no character is read more than a few times.
+CANDIDATE = (
+    rf"(?<!{KEY})(?=[A-Za-z+/_-]*+[0-9])(?:{KEY}{{{LEAST_LENGTH},}}+(?:={{1,2}}+{PADDED})?+"
+    rf"|{KEY}{{{LEAST_LENGTH - 1}}}={PADDED}|{KEY}{{{LEAST_LENGTH - 2}}}=={PADDED})"
+)
 MASK = "<secret>"
 BESIDE = 32
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|bearer|auth)"
@@ -37,7 +43,8 @@ QUIET_PATH = r"(?i)(test|example|sample|doc|fixture|mock)"
 DICTIONARY = (
     "the|and|ing|tion|ment|ness|able|over|under|with|from|that|this|have|name|file|data|test|user|page|item|list|type|"
     "time|date|year|value|index|table|image|photo|video|order|phone|number|version|release|example|sample|default|"
-    "placeholder|changeme|your|token|secret|password|http|html|www|com|org|net|config|class|function|method|object"
+    "placeholder|changeme|your|token|secret|password|access|private|client|key|http|html|www|com|org|net|config|class|"
+    "function|method|object"
 )
 FEATURES = ["length", "changes", "covered", "digits", "distinct", "quiet_path", "credential", "harmless", "assigned"]
 TREES, DEPTH, SEED = 25, 5, 7
@@ -72,8 +79,9 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
 
     They are drawn by rule: random keys of the usual shapes, mostly next to words
     that introduce credentials, and the strings most often mistaken for them:
-    hashes, long numbers, identifiers and placeholders, the last also next to such
-    words. Replace or extend them with findings that reviewers have labelled.
+    hashes, identifiers, long numbers, placeholders and names of variables, the last
+    three also next to such words. Replace or extend them with findings that people
+    have labelled.
     """
 
     def draw(salt: str) -> Column:
@@ -88,8 +96,13 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     uuid = F.regexp_replace(draw("u"), "^(.{8})(.{4})(.{4})(.{4})(.{12}).*$", "$1-$2-$3-$4-$5")
     name = F.concat_ws("_", pick("w1", ["user", "page", "your", "item"]), pick("w2", ["table", "version", "token"]), digits.substr(1, 6))
     keys = F.when(F.col("id") % 3 == 0, base64).when(F.col("id") % 3 == 1, draw("h")).otherwise(F.upper(draw("h")))
-    kind = F.col("id") % 4
-    alarm = F.when(kind == 0, draw("s").substr(1, 40)).when(kind == 1, uuid).when(kind == 2, digits).otherwise(name)
+    variable = F.concat_ws(
+        "_", pick("v1", ["S3", "DB2", "OAUTH2", "X509", "V1"]), pick("v2", ["SECRET", "API", "CLIENT"]), pick("v3", ["ACCESS_KEY", "AUTH_TOKEN", "PASSWORD"])
+    )
+    kind = F.col("id") % 5
+    alarm = (
+        F.when(kind == 0, draw("s").substr(1, 40)).when(kind == 1, uuid).when(kind == 2, digits).when(kind == 3, name).otherwise(variable)
+    )
     secret = F.struct(
         F.substring(keys, F.lit(1), pick("n", [20, 24, 32, 40, 64])).alias("value"),
         pick("k", [*OPENINGS, *OPENINGS, 'key = "', '= "']).alias("before"),
@@ -135,18 +148,23 @@ def forest_score(model: RandomForestClassificationModel) -> Callable[[Column], C
 
 
 def find_secrets(text: Column, path: Column, score: Callable[[Column], Column]) -> Column:
-    """All candidates of a text in order: ``value``, ``before`` (the text up to it) and ``score``."""
-    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    parts = F.slice(F.split(text, CANDIDATE, -1), F.lit(1), F.size(values))
-    measured = F.zip_with(
-        values,
-        parts,
-        lambda value, before: F.struct(
-            value.alias("value"),
-            before.alias("before"),
-            F.struct(*(c.alias(n) for n, c in features(value, F.right(before, F.lit(BESIDE)), path).items())).alias("x"),
-        ),
+    """All candidates of a text in order: ``value``, ``before`` (the text since the last one) and ``score``."""
+    split = F.struct(
+        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(text, CANDIDATE, -1).alias("parts")
     )
+
+    def measure(found: Column) -> Column:
+        def one(value: Column, at: Column) -> Column:
+            before = F.get(found["parts"], at)
+            # A long name is a candidate too, and still stands beside the value assigned to it.
+            last = F.coalesce(F.get(found["values"], at - 1), F.lit(""))
+            x = features(value, F.right(F.concat(last, before), F.lit(BESIDE)), path)
+            return F.struct(value.alias("value"), before.alias("before"), F.struct(*(c.alias(n) for n, c in x.items())).alias("x"))
+
+        return F.transform(found["values"], one)
+
+    # In an array of one, so that the text is searched once however often the parts are used.
+    measured = F.get(F.transform(F.array(split), measure), F.lit(0))
     return F.transform(
         measured, lambda m: F.struct(m["value"].alias("value"), m["before"].alias("before"), score(m["x"]).alias("score"))
     )
