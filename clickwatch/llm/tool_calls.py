@@ -2,16 +2,20 @@
 
 Messages hold JSON. An assistant's text has ``{"tool_calls": [{"id", "name",
 "arguments"}]}``, a tool's ``{"tool_call_id", "content"}``. Calls and results meet
-in a join on conversation and identifier. An argument ``"$id"`` stands for the
+in a join on conversation, identifier and turn. An argument ``"$id"`` stands for the
 result of that call, so calls of a conversation are ordered by level first: 0
 without such references, else one more than the highest level referred to. Sorting
 by ``conv_id, level, turn, index`` gives an order in which every call follows what
 it needs. No step gathers a conversation in one task.
 
-Defined cases: other messages, nulls and broken JSON hold no calls; of calls (or
-results) that share an identifier in a conversation the first by turn counts, and
-``copies`` says how many there were; calls that wait for each other have level
-null; a reference to no call is an error of the arguments.
+Identifiers may be used again, as in chats that number their calls anew each turn.
+A result or reference then means the latest such call up to its turn, else the
+first; calls of one turn that share an identifier get their results in order.
+
+Defined cases: other messages, nulls and broken JSON hold no calls; every call and
+every result is in a row; calls without an identifier are unanswered; results
+beyond the calls they could answer have no call; calls that wait for each other
+have level null; a reference to no call is an error of the arguments.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import re
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CALLS = "tool_calls array<struct<id: string, name: string, arguments: string>>"
@@ -99,69 +103,102 @@ def _write(schemas: dict[str, dict]):
 
 
 def _levels(needs: DataFrame) -> DataFrame:
-    """(conv_id, call_id, needed) -> (conv_id, call_id, level from 1); calls in a circle are left out.
+    """(call, needed) -> (call, level from 1); calls in a circle are left out.
 
     Each round settles the calls whose needs are all settled; rounds are as many as
     the longest chain of references.
     """
-    key, settled = ["conv_id", "call_id"], []
+    settled = []
     needs = needs.checkpoint()
     while not needs.isEmpty():
-        waiting = needs.select(*key).distinct()
-        open_calls = waiting.withColumnRenamed("call_id", "needed")
-        blocked = needs.join(open_calls, ["conv_id", "needed"], "left_semi").select(*key).distinct().checkpoint()
-        ready = waiting.join(blocked, key, "left_anti").withColumn("level", F.lit(len(settled) + 1)).checkpoint()
+        waiting = needs.select("call").distinct()
+        open_calls = waiting.withColumnRenamed("call", "needed")
+        blocked = needs.join(open_calls, "needed", "left_semi").select("call").distinct().checkpoint()
+        ready = waiting.join(blocked, "call", "left_anti").withColumn("level", F.lit(len(settled) + 1)).checkpoint()
         if ready.isEmpty():
             break
         settled.append(ready)
-        needs = needs.join(blocked, key, "left_semi").checkpoint()
-    return reduce(DataFrame.union, settled) if settled else needs.select(*key, F.lit(1).alias("level")).limit(0)
+        needs = needs.join(blocked, "call", "left_semi").checkpoint()
+    return reduce(DataFrame.union, settled) if settled else needs.select("call", F.lit(1).alias("level")).limit(0)
+
+
+def _with_call_turn(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add ``asked``: the turn, in a struct, of the call that a row's ``call_id`` means; null if there is none.
+
+    That is the latest one up to the row's turn, or before it where ``earlier`` is true, else the first.
+    """
+    turns = calls.where("number = 1 and call_id is not null").select("conv_id", "call_id", "turn", F.struct("turn").alias("own"))
+    order = F.when(F.col("own").isNotNull(), 1).when(F.col("earlier"), 0).otherwise(2)
+    same = Window.partitionBy("conv_id", "call_id")
+    so_far = same.orderBy(F.col("turn").asc_nulls_first(), order).rowsBetween(Window.unboundedPreceding, 0)
+    asked = F.coalesce(F.max("own").over(so_far), F.min("own").over(same))
+    return rows.unionByName(turns, allowMissingColumns=True).withColumn("asked", asked).where("own is null").drop("own", "earlier")
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call or result of ``messages`` (conv_id, turn, role, text).
+    """One row per call, with its result, and per result without a call, of ``messages`` (conv_id, turn, role, text).
 
     ``schemas`` has each tool's JSON schema for its arguments. ``status`` is
-    ``answered``, ``unanswered`` or ``no_call``; ``line`` is the canonical JSON of
-    the call with its result.
+    ``answered``, ``unanswered`` or ``no_call``; ``copies`` is the number of calls
+    that share the identifier in that turn, and ``number`` the call's place among
+    them; ``line`` is the canonical JSON of the call with its result.
     """
-    key = ["conv_id", "call_id"]
     said = messages.select("conv_id", "turn", "role", "text")
+    alike = Window.partitionBy("conv_id", "call_id", "turn")
+    key = F.struct("conv_id", "call_id", "turn", "number").alias("call")
     calls = (
         said.where("role = 'assistant'")
-        .select("conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("index", "call"))
-        .select("conv_id", F.col("call.id").alias("call_id"), "turn", "index", "call.name", "call.arguments")
-        .where("call_id is not null")
-        .groupBy(*key)
-        .agg(F.min(F.struct("turn", "index", "name", "arguments")).alias("c"), F.count("*").alias("copies"))
-        .select(*key, "c.*", "copies")
+        .select("conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("index", "c"))
+        .where("c is not null")
+        .select("conv_id", F.col("c.id").alias("call_id"), "turn", "index", "c.name", "c.arguments")
+        .withColumn("number", F.row_number().over(alike.orderBy("index", "name", "arguments")))
+        .withColumn("copies", F.count("*").over(alike))
+        .select(key, "*")
         .checkpoint()
     )
-    results = (
+    answers = (
         said.where("role = 'tool'")
         .select("conv_id", "turn", F.from_json("text", RESULT).alias("r"))
-        .where("r.tool_call_id is not null")
-        .groupBy("conv_id", F.col("r.tool_call_id").alias("call_id"))
-        .agg(F.min(F.struct("turn", F.col("r.content").alias("content"))).alias("r"))
-        .select(*key, F.col("r.turn").alias("result_turn"), F.col("r.content").alias("result"))
+        .where("r.tool_call_id is not null or r.content is not null")
+        .select("conv_id", F.col("r.tool_call_id").alias("call_id"), "turn", F.col("r.content").alias("result"), F.lit(False).alias("earlier"))
+    )
+    in_order = Window.partitionBy("conv_id", "call_id", "asked").orderBy("turn", "result")
+    results = (
+        _with_call_turn(answers, calls)
+        # Without an identifier it answers no call, so it has no number among the results of one.
+        .withColumn("number", F.when(F.col("call_id").isNotNull(), F.row_number().over(in_order)))
+        .select(
+            F.struct("conv_id", "call_id", F.col("asked.turn").alias("turn"), "number").alias("call"),
+            F.col("turn").alias("result_turn"),
+            "result",
+            F.lit(True).alias("has_result"),
+        )
     )
-    refers = calls.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed"))
-    known = calls.select("conv_id", F.col("call_id").alias("needed"))
-    needs = refers.join(known, ["conv_id", "needed"], "left_semi").select(*key, "needed").checkpoint()
-    lost = refers.join(known, ["conv_id", "needed"], "left_anti").select(*key).distinct().withColumn("lost", F.lit(True))
-    waits = needs.select(*key).distinct().withColumn("waits", F.lit(True))
+    named = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1))))
+    refers = calls.select("call", "conv_id", "turn", F.col("call_id").alias("by"), named.alias("call_id"))
+    # A call that names its own identifier means an earlier turn's.
+    refers = refers.withColumn("earlier", F.col("by").eqNullSafe(F.col("call_id"))).drop("by")
+    meant = _with_call_turn(refers, calls).select(
+        "call", "asked", F.struct("conv_id", "call_id", F.col("asked.turn").alias("turn"), F.lit(1).alias("number")).alias("needed")
+    ).checkpoint()
+    needs = meant.where("asked is not null").select("call", "needed")
+    lost = meant.where("asked is null").select("call").distinct().withColumn("lost", F.lit(True))
+    waits = needs.select("call").distinct().withColumn("waits", F.lit(True))
     ordered = (
-        calls.join(waits, key, "left")
-        .join(_levels(needs), key, "left")
-        .join(lost, key, "left")
+        calls.drop("conv_id", "call_id", "number")
+        .withColumn("is_call", F.lit(True))
+        .join(waits, "call", "left")
+        .join(_levels(needs), "call", "left")
+        .join(lost, "call", "left")
         .withColumn("level", F.when(F.col("waits").isNull(), 0).otherwise(F.col("level")))
     )
-    linked = ordered.join(results.withColumn("has_result", F.lit(True)), key, "full")
+    linked = ordered.join(results, "call", "full").select("*", "call.conv_id", "call.call_id", "call.number")
     written = linked.withColumn("w", _write(schemas)("call_id", "name", "arguments", "result"))
-    is_call = F.col("turn").isNotNull() | F.col("copies").isNotNull()
+    is_call = F.col("is_call").isNotNull()
     errors = F.when(F.col("lost"), F.array_append("w.errors", F.lit("$: refers to no call"))).otherwise(F.col("w.errors"))
     return written.select(
-        *key,
+        "conv_id",
+        "call_id",
         "level",
         "turn",
         "index",
@@ -172,4 +209,5 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         (is_call & (F.size(errors) == 0)).alias("valid"),
         F.when(is_call, F.array_join(errors, "; ")).alias("errors"),
         F.col("w.line").alias("line"),
+        F.when(is_call, F.col("number")).alias("number"),
     )
