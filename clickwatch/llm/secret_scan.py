@@ -1,7 +1,8 @@
-"""Secret scan: long mixed strings, sorted into secrets and false alarms by a random forest.
+"""Secret scan: passwords and keys, told from false alarms by a random forest.
 
-A candidate is a run of at least ``LEAST_LENGTH`` key characters with a digit in
-it. Hashes, card numbers, identifiers and words with numbers look like that too,
+A candidate is the value given to a name with a credential word in it, whatever its
+length and characters, or a run of at least ``LEAST_LENGTH`` key characters with a
+digit in it. Ordinary words, hashes, card numbers, identifiers and words with numbers look like that too,
 so a forest judges each by its length, how often the kind of character changes,
 how much of it a dictionary covers, the document's path, and the words beside it.
 
@@ -29,10 +30,25 @@ KEY = "[A-Za-z0-9+/_-]"
 # '=' counts only as padding at the end: in NAME=value the name belongs to the text before the value.
 PADDED = "(?![A-Za-z0-9+/=_-])"
 # Possessive, so that no character is read more than a few times.
-CANDIDATE = (
+LONG = (
     rf"(?<!{KEY})(?=[A-Za-z+/_-]*+[0-9])(?:{KEY}{{{LEAST_LENGTH},}}+(?:={{1,2}}+{PADDED})?+"
     rf"|{KEY}{{{LEAST_LENGTH - 1}}}={PADDED}|{KEY}{{{LEAST_LENGTH - 2}}}=={PADDED})"
 )
+# A name with a credential word in it and the sign that gives it a value: db_password = , "token": , Authorization: Bearer
+NAME = (
+    r"(?<![A-Za-z0-9_.-])[A-Za-z0-9_.-]*?(?i:token|secret|passw(?:or)?d|passphrase|pwd|api[ _-]?key|access[ _-]?key"
+    r"|private[ _-]?key|credential|authorization|auth(?!or))[A-Za-z0-9_.-]*+[\\\"'`\])]{0,3}+[ \t]*+[:=]{1,3}+>?+[ \t]*+"
+    r"(?i:(?:bearer|basic)[ \t]++)?+"
+)
+QUOTE = r"\\?[\"'`]"
+BARE = r"(?=[^=\s\"'`])"
+# Its value: up to the same quote, or to a space, the next URL parameter or closing punctuation.
+GIVEN = (
+    rf"{NAME}(?:({QUOTE})(?!\1)[^\r\n]+?(?=(?<!\\)\1)"
+    rf"|{BARE}[^\s\"'`]+?(?=&[A-Za-z0-9_.-]{{1,64}}=|[,;.)\]}}>]{{0,8}}(?:[\s\"'`]|$)))"
+)
+CANDIDATE = f"(?:{GIVEN}|{LONG})"
+OPENING = f"^{NAME}(?:{QUOTE}|{BARE})"
 MASK = "<secret>"
 BESIDE = 32
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|bearer|auth)"
@@ -46,7 +62,17 @@ DICTIONARY = (
     "placeholder|changeme|your|token|secret|password|access|private|client|key|http|html|www|com|org|net|config|class|"
     "function|method|object"
 )
+# Frequent pairs of letters; random letters hold few of them.
+PAIRS = (
+    "th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|ri|ro|ic|ne|ea|"
+    "ra|ce|li|ll|ma|us|ur"
+)
+# Beginnings by which issuers mark their keys; these need no credential word beside them.
+ISSUED = r"^(AKIA|ASIA|gh[opsur]_|github_pat_|glpat-|sk[-_]|xox[a-z]-|AIza)"
+# How code and templates refer to a value kept elsewhere.
+REFERENCE = r"^[$({\[<*]|^[A-Za-z_.]+[(\[]|^[A-Za-z_]+\.[A-Za-z_.]+$|^[a-z]+(_[a-z]+)+$"
 FEATURES = ["length", "changes", "covered", "digits", "distinct", "quiet_path", "credential", "harmless", "assigned"]
+FEATURES += ["common", "symbols", "code", "issued"]
 TREES, DEPTH, SEED = 25, 5, 7
 
 
@@ -66,11 +92,22 @@ def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
         "credential": flag(before.rlike(CREDENTIAL)),
         "harmless": flag(before.rlike(HARMLESS)),
         "assigned": flag(before.rlike(ASSIGNED)),
+        "common": 1 - F.length(F.regexp_replace(F.lower(value), PAIRS, "")) / size,
+        "symbols": F.length(F.regexp_replace(value, r"[\p{L}\p{M}\p{N}\s]", "")) / size,
+        "code": flag(value.rlike(REFERENCE)),
+        "issued": flag(value.rlike(ISSUED)),
     }
 
 
 OPENINGS = ['token = "', 'TOKEN = "', "api_key: ", "password='", "secret=", "access key: ", "Authorization: Bearer "]
 ALARM_OPENINGS = ["in commit ", "sha256:", "md5 = ", "card ", "of the ", "and ", "order no. ", "id: ", "uuid ", "see "]
+PASSWORD_WORDS = ["Summer", "winter", "Dragon", "hunter", "Admin", "welcome", "Qwerty", "monkey", "Berlin", "pass"]
+PLAIN_VALUES = [
+    "the", "a", "none", "None", "null", "true", "false", "string", "required", "your", "never", "enter", "reset", "optional",
+    "get_password()", "self.token", "load(x", "getenv(name", "input(text", "user.password",
+    "config.secret", "${DB_PASSWORD}", "os.environ[", "{token}", "<password>",
+    "********", "changeme", "your_password", "undefined", "request.headers", "words", "forgotten", "settings", "invalid",
+]
 PATHS = ["src/app", "config/prod", "notes", "docs/guide", "tests/unit", "web"]
 
 
@@ -103,13 +140,26 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     alarm = (
         F.when(kind == 0, draw("s").substr(1, 40)).when(kind == 1, uuid).when(kind == 2, digits).when(kind == 3, name).otherwise(variable)
     )
+    letters = F.translate(draw("l"), "0123456789", "ghkmpqwxyz")
+    word = F.concat(pick("p1", PASSWORD_WORDS), F.substring(digits, F.lit(1), pick("n0", [1, 2, 3, 4])), pick("p2", ["", "!", "#", "$", "?"]))
+    short = F.when(kind < 2, word).when(kind == 2, letters.substr(1, 16)).otherwise(
+        F.concat(F.substring(base64, F.lit(1), pick("n1", [7, 9, 11, 14])), pick("p3", ["", "!", "%", "@"]))
+    )
+    plain = F.when(kind < 3, pick("o1", PLAIN_VALUES)).when(kind == 3, F.concat_ws(" ", pick("o2", PLAIN_VALUES), pick("o3", PLAIN_VALUES)))
+    plain = plain.otherwise(F.substring(digits, F.lit(1), pick("n2", [1, 2, 3, 4, 5])))
+    # Every third finding is the value of a name with a credential word, of any length.
+    given = F.pmod(F.xxhash64("id", F.lit("g")), F.lit(3)) == 0
+    issued = F.concat(pick("i1", ["AKIA", "ASIA", "ghp_", "sk-", "AIza"]), F.upper(F.substring(base64, 1, 16)))
     secret = F.struct(
-        F.substring(keys, F.lit(1), pick("n", [20, 24, 32, 40, 64])).alias("value"),
-        pick("k", [*OPENINGS, *OPENINGS, 'key = "', '= "']).alias("before"),
+        F.when(given, short).when(kind < 2, issued).otherwise(F.substring(keys, F.lit(1), pick("n", [20, 24, 32, 40, 64]))).alias("value"),
+        F.when(given, pick("k", OPENINGS)).when(kind < 2, pick("i2", ["of the ", "and ", "see ", ", ", ""])).otherwise(pick("k", [*OPENINGS, *OPENINGS, 'key = "', '= "'])).alias("before"),
     )
     other = F.struct(
-        alarm.alias("value"),
-        F.when(kind < 2, pick("a", ALARM_OPENINGS)).otherwise(pick("a", [*OPENINGS, *ALARM_OPENINGS])).alias("before"),
+        F.when(given, plain).otherwise(alarm).alias("value"),
+        F.when(given, pick("a", OPENINGS))
+        .when(kind < 2, pick("a", ALARM_OPENINGS))
+        .otherwise(pick("a", [*OPENINGS, *ALARM_OPENINGS]))
+        .alias("before"),
     )
     return (
         spark.range(rows)
@@ -154,8 +204,10 @@ def find_secrets(text: Column, path: Column, score: Callable[[Column], Column])
     )
 
     def measure(found: Column) -> Column:
-        def one(value: Column, at: Column) -> Column:
-            before = F.get(found["parts"], at)
+        def one(match: Column, at: Column) -> Column:
+            opening = F.regexp_extract(match, OPENING, 0)
+            value = F.substring(match, F.length(opening) + 1, F.length(match))
+            before = F.concat(F.get(found["parts"], at), opening)
             # A long name is a candidate too, and still stands beside the value assigned to it.
             last = F.coalesce(F.get(found["values"], at - 1), F.lit(""))
             x = features(value, F.right(F.concat(last, before), F.lit(BESIDE)), path)
