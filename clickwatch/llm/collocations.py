@@ -33,10 +33,11 @@ ROWS_AT_ONCE = 100_000
 
 
 def heads_and_next(langs: pa.Array, texts: pa.Array, longest: int) -> Iterator[pa.RecordBatch]:
-    """``lang, head, next, n``: how often each head of ``longest - 1`` words goes before each word.
+    """``key, n``: how often each head of ``longest - 1`` words goes before each word, by language.
 
-    ``next`` is empty where a piece ends. Shorter phrases are heads of their own with an
-    empty ``next``; the head of no words counts all words.
+    A key is head, next word and language with tabs between, which no word holds. The next
+    word is empty where a piece ends. Shorter phrases are heads of their own with an empty
+    next word; the head of no words counts all words.
     """
     # A piece's end becomes a word of its own, which no real word can equal.
     pieces = pc.replace_substring_regex(pc.ascii_lower(texts), PIECE_END, " . ")
@@ -53,13 +54,17 @@ def heads_and_next(langs: pa.Array, texts: pa.Array, longest: int) -> Iterator[p
         example = np.zeros(n, np.int64)
         example[names] = at
         count = np.bincount(names, minlength=n).astype(np.int64)
+        # Neighbours that begin alike take less room in the shuffle.
+        order = np.argsort(words[example] * (end + 1) + words[np.minimum(example + 1, len(words) - 1)])
+        example, count = example[order], count[order]
         for low in range(0, n, ROWS_AT_ONCE):
             first = example[low : low + ROWS_AT_ONCE]
             parts = [dictionary.take(pa.array(words[first + i])) for i in range(size)]
             head = pc.binary_join_element_wise(*parts, " ") if size else pa.array([""] * len(first), pa.string())
             after = following[first] if size == longest - 1 else np.full(len(first), end)
-            columns = [of_text.dictionary.take(pa.array(lang[first])), head, dictionary.take(pa.array(after))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(count[low : low + ROWS_AT_ONCE])], ["lang", "head", "next", "n"])
+            of_lang = of_text.dictionary.take(pa.array(lang[first]))
+            key = pc.binary_join_element_wise(head, dictionary.take(pa.array(after)), of_lang, "\t")
+            yield pa.RecordBatch.from_arrays([key, pa.array(count[low : low + ROWS_AT_ONCE])], ["key", "n"])
 
     at, following = np.flatnonzero(words != end), np.full(len(words), end)
     names, n = dense(lang[at])
@@ -129,9 +134,13 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
             for start, stop in byte_slices(texts, WORD_SLICE_BYTES):
                 yield from heads_and_next(batch["lang"][start:stop], texts[start:stop], longest)
 
-    counted = docs.select("lang", "text").mapInArrow(run, "lang string, head string, next string, n long")
+    counted = docs.select("lang", "text").mapInArrow(run, "key string, n long")
     # Combined within each slice, so that a frequent head sends one row a slice and next word.
-    ordered = counted.repartition("lang", "head").sortWithinPartitions("head", "lang", "next")
+    head = F.substring_index("key", "\t", 1)
+    after = F.substring_index(F.substring_index("key", "\t", 2), "\t", -1)
+    lang = F.substr("key", F.length(head) + F.length(after) + 3)
+    rows = counted.repartition(head).select(lang.alias("lang"), head.alias("head"), after.alias("next"), "n")
+    ordered = rows.sortWithinPartitions("head", "lang", "next")
     sums = ordered.mapInArrow(add_up(least), "lang string, phrase string, n long")
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return sums.select("lang", words.alias("words"), "phrase", "n")
