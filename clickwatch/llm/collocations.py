@@ -30,6 +30,7 @@ from clickwatch.llm.texts import WORD_SLICE_BYTES, byte_slices, dense, filled, w
 # What ends a piece of text, within which phrases are counted.
 PIECE_END = r"[.,;:!?\x0A-\x0D]+"
 ROWS_AT_ONCE = 100_000
+PARTS = 256
 
 
 def heads_and_next(langs: pa.Array, texts: pa.Array, longest: int) -> Iterator[pa.RecordBatch]:
@@ -178,7 +179,10 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, percent: in
     kept = found.join(within, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * percent)
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that no task ranks all phrases of one.
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for parts in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*parts).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("lang", "n")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
