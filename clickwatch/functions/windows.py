@@ -41,6 +41,12 @@ def explode_windows(df: DataFrame, ts: str, size: int, slide: int,
     return out.withColumn(end_col, F.col(start_col) + F.lit(size))
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The start of the UTC hour that holds an epoch second."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return t - F.pmod(t, F.lit(3600))
+
+
 @dataclass(frozen=True)
 class WindowHook:
     """What a detector adds around its (event, window) rows.

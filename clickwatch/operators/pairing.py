@@ -67,7 +67,7 @@ def impression_pairs(events: DataFrame, size: int = 60, slide: int = 30,
     )
 
 
-def running_gap(pairs: DataFrame, key: str) -> DataFrame:
+def running_gap(pairs: DataFrame, key: str, carried: DataFrame | None = None) -> DataFrame:
     """Running gap sum, pair count and mean per key, one row per pair.
 
     A key's pairs are taken in ``(window_start, impression_id)`` order and the
@@ -79,6 +79,8 @@ def running_gap(pairs: DataFrame, key: str) -> DataFrame:
     per-window totals get a prefix sum per key (at most one row per window slide
     of history, whatever the traffic), and the final running sum runs per
     (key, window_start), so a hot key is spread over its windows.
+
+    ``carried`` holds totals to go on from (``key, gap_sum, pairs``), one row per key.
     Output: ``key, window_start, impression_id, gap_sec, gap_sum, pairs, mean_gap``.
     """
     p = pairs.where(F.col(key).isNotNull()).select(key, "window_start", "impression_id", "gap_sec")
@@ -91,6 +93,12 @@ def running_gap(pairs: DataFrame, key: str) -> DataFrame:
         F.coalesce(F.sum("_ws").over(before), F.lit(0)).alias("_base_sum"),
         F.coalesce(F.sum("_wn").over(before), F.lit(0)).alias("_base_n"),
     )
+    if carried is not None:
+        earlier = carried.select(key, F.col("gap_sum").alias("_s"), F.col("pairs").alias("_p"))
+        offsets = offsets.join(earlier, key, "left").select(
+            key, "window_start",
+            (F.col("_base_sum") + F.coalesce("_s", F.lit(0))).alias("_base_sum"),
+            (F.col("_base_n") + F.coalesce("_p", F.lit(0))).alias("_base_n"))
     within = (Window.partitionBy(key, "window_start").orderBy("impression_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = p.join(offsets, [key, "window_start"])
@@ -109,14 +117,15 @@ def fast_click_rule(running: DataFrame, threshold: float = DEFAULT_GAP_THRESHOLD
 
 def fast_click_alerts(events: DataFrame, key: str, threshold: float = DEFAULT_GAP_THRESHOLD,
                       size: int = 60, slide: int = 30, label: str | None = None,
-                      pairs: DataFrame | None = None) -> DataFrame:
+                      pairs: DataFrame | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Latency alerts: ``key, window_start, window_end, impression_id, mean_gap, label``.
 
-    ``pairs`` may be passed to share one pairing between the user and IP detectors.
+    ``pairs`` may be passed to share one pairing between the user and IP detectors, and
+    ``carried`` to go on from earlier totals (see ``running_gap``).
     """
     if pairs is None:
         pairs = impression_pairs(events, size, slide)
-    alerts = fast_click_rule(running_gap(pairs, key), threshold)
+    alerts = fast_click_rule(running_gap(pairs, key, carried), threshold)
     return alerts.select(
         key, "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
         "impression_id", "mean_gap",

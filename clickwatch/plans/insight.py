@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwatch.functions.expressions import is_click, is_display, plain_ratio
+from clickwatch.functions.windows import hour_start
 from clickwatch.operators.ctr import DEFAULT_MIN_CLICKS, DEFAULT_WINDOWS, windowed_ctr
 from clickwatch.plans.detection import LIVE_RULES
 
@@ -15,7 +17,7 @@ THRESHOLDS_PCT = tuple(range(5, 100, 5))
 
 def hot_key_report(events: DataFrame) -> DataFrame:
     """Each IP's share of an hour's events and the users behind it, to tell a gateway from a bot."""
-    timed = events.where("ts_sec is not null").withColumn("hour_start", F.col("ts_sec") - F.pmod("ts_sec", F.lit(3600)))
+    timed = events.where("ts_sec is not null").withColumn("hour_start", hour_start("ts_sec"))
     # Users are first counted apart, so that a hot IP is reduced before the shuffle.
     by_user = timed.groupBy("hour_start", "ip", "uid").agg(F.count("*").alias("n"))
     by_ip = by_user.groupBy("hour_start", "ip").agg(F.sum("n").alias("events"), F.count("uid").alias("users"))
@@ -80,3 +82,34 @@ def attribute_clicks(events: DataFrame) -> DataFrame:
     found = known.withColumn("display_ts", F.max(shown).over(earlier)).where("event_type = 'click'")
     return found.select("impression_id", "uid", "ip", F.col("ts_sec").alias("click_ts"), "display_ts",
                         (F.col("ts_sec") - F.col("display_ts")).alias("delay_sec"))
+
+
+def valid_traffic_by_hour(events: DataFrame, flags: DataFrame) -> DataFrame:
+    """Clicks, displays and their ratio per hour, of all events and of those without a flag of ``flag_fraudulent_events``."""
+    valid = ~reduce(lambda a, b: a | b, (F.col(rule.rule) for rule in LIVE_RULES))
+    rows = events.where("ts_sec is not null").join(flags.select("line_no", valid.alias("_valid")), "line_no")
+    counts = rows.groupBy(hour_start("ts_sec").alias("hour_start")).agg(
+        F.count_if(is_click()).alias("clicks"), F.count_if(is_display()).alias("displays"),
+        F.count_if(is_click() & F.col("_valid")).alias("valid_clicks"),
+        F.count_if(is_display() & F.col("_valid")).alias("valid_displays"))
+    return counts.select("*", plain_ratio("clicks", "displays").alias("ctr"),
+                         plain_ratio("valid_clicks", "valid_displays").alias("valid_ctr"))
+
+
+def alert_incidents(alerts: DataFrame) -> DataFrame:
+    """Alerts on one user or IP whose windows overlap or touch, joined to incidents.
+
+    A key's alerts are first combined per window, so that the ordered pass sees one row a window.
+    """
+    ctr, key = F.col("rule").startswith("ctr"), ["key_column", "alert_key"]
+    windows = alerts.withColumn("key_column", F.element_at(F.split("rule", "_"), -1)).groupBy(*key, "window_start", "window_end").agg(
+        F.count("*").alias("alerts"), F.max(F.when(ctr, F.col("metric"))).alias("max_ctr"),
+        F.min(F.when(~ctr, F.col("metric"))).alias("min_mean_gap"))
+    order = Window.partitionBy(*key).orderBy("window_start", "window_end")
+    reach = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("window_start") > reach, F.lit(True)).cast("int")
+    number = F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    rules = F.max(F.col("max_ctr").isNotNull().cast("int")) + F.max(F.col("min_mean_gap").isNotNull().cast("int"))
+    return windows.withColumn("_new", new).withColumn("_incident", number).groupBy(*key, "_incident").agg(
+        F.min("window_start").alias("incident_start"), F.max("window_end").alias("incident_end"), F.sum("alerts").alias("alerts"),
+        rules.alias("rules"), F.max("max_ctr").alias("max_ctr"), F.min("min_mean_gap").alias("min_mean_gap")).drop("_incident")

@@ -18,8 +18,11 @@ from clickwatch.operators.ctr import ctr_alerts, windowed_ctr
 from clickwatch.operators.pairing import fast_click_alerts, impression_pairs as _impression_pairs, running_gap
 from clickwatch.operators import distribution as D
 from clickwatch.operators import profile as P
+from clickwatch.operators import reach as R
+from clickwatch.operators.time_order import read_in_order, write_in_order
 from clickwatch.plans import detection, insight, profiling
 from clickwatch.sources import messages as M
+from clickwatch.sources.messages import MESSAGE_KEY
 from clickwatch.session import fresh_subdir
 from clickwatch.sources.event_log import read_event_log, read_table, scan_jsonl_dump, write_jsonl_dump
 from clickwatch.streaming import lateness
@@ -355,6 +358,31 @@ def flag_fraudulent_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return flags
 
 
+def valid_traffic_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, displays and click-through rate per hour, before and after flagged events are taken out."""
+    return insight.valid_traffic_by_hour(read_event_log(spark, base_dir), flag_fraudulent_events(spark, base_dir))
+
+
+def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts of overlapping windows on one user or IP as single incidents."""
+    return insight.alert_incidents(all_alerts(spark, base_dir))
+
+
+def reach_by_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct impressions and users over every range of days, from one stored summary per day."""
+    path = f"{fresh_subdir(spark, 'reach')}/days"
+    R.daily_summaries(decode_messages(spark, base_dir)).write.parquet(path)
+    return R.reach_by_days(spark.read.parquet(path))
+
+
+def time_ordered_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All events numbered and written in time order, an hour to a folder."""
+    path = f"{fresh_subdir(spark, 'timeline')}/events"
+    events = decode_messages(spark, base_dir).select(*MESSAGE_KEY, "event_type", "uid", "ip", "impression_id", "ts_sec")
+    write_in_order(events, path)
+    return read_in_order(spark, path)
+
+
 def attribute_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every click joined to the display that led to it."""
     return insight.attribute_clicks(decode_messages(spark, base_dir))

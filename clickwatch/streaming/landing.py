@@ -1,51 +1,119 @@
 """Landing broker messages exactly once, however late they come.
 
-Each micro-batch writes the messages whose offsets have not landed before: events
-to one table, rejected messages with their reason to another. A redelivered copy
-has the broker time of the original, so a batch is compared only with what landed
-on its own broker dates. There is no lateness limit. A batch that is repeated after
-a failure replaces its own files, so nothing is lost or doubled.
+Each micro-batch decodes its messages once and writes them in one step: events, rejected
+messages with their reason, and the keys of messages that had landed before. What has
+landed is known as ranges of offsets, a few rows for each broker partition. So a batch
+costs the same however many came before it, and there is no lateness limit.
+
+The landed messages also tell how far each broker partition has been read. A heartbeat
+says that a partition without new messages has been read up to its time; the message
+``END`` says that nothing more will come.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from clickwatch.functions.expressions import utc_date
 from clickwatch.sources.messages import EVENT_COLUMNS, MESSAGE_KEY, REJECT_COLUMNS, TOPICS, decode_payloads
+from clickwatch.streaming.tables import BatchTable
+
+EVENTS, QUARANTINE, REPEATED, HEARTBEATS = "events", "quarantine", "repeated", "heartbeats"
+HEARTBEAT_TOPIC = "heartbeat"
+# The last millisecond of the year 9999: the time of a heartbeat after which nothing comes.
+END_MS = 253402300799999
+PARTITION = ["topic", "kafka_partition"]
+# Offsets are first joined within blocks, so that a busy partition is spread over tasks.
+BLOCK = 1 << 16
 
-EVENTS, QUARANTINE = "events", "quarantine"
 _TYPES = {"kafka_partition": "int", "kafka_offset": "long", "broker_time": "timestamp", "ts_sec": "long",
-          "event_time": "timestamp", "raw_value": "binary", "event_date": "date", "broker_date": "date", "batch_id": "long"}
-_EXTRA = {EVENTS: ["broker_date", "batch_id", "event_date"], QUARANTINE: ["batch_id", "broker_date"]}
-_COLUMNS = {EVENTS: EVENT_COLUMNS, QUARANTINE: REJECT_COLUMNS}
+          "event_time": "timestamp", "raw_value": "binary", "event_date": "date", "batch_id": "long"}
+_FIELDS = [*EVENT_COLUMNS, "reason", "raw_value", "kind", "event_date"]
+LANDED = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in _FIELDS)
+RANGES = "topic string, kafka_partition int, first_offset long, last_offset long"
+CLOCKS = "topic string, kafka_partition int, clock_ms long"
+
+
+def landed_messages(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/messages", LANDED)
 
 
 def landed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A landed table (``EVENTS`` or ``QUARANTINE``) under ``root``."""
-    names = [*_COLUMNS[table], *_EXTRA[table]]
-    return spark.read.schema(", ".join(f"{n} {_TYPES.get(n, 'string')}" for n in names)).parquet(f"{root}/{table}")
-
-
-def land(messages: DataFrame, root: str) -> DataStreamWriter:
-    """A writer that lands a stream of messages under ``root``; the caller sets checkpoint and trigger."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.where(F.col("topic").isin(*TOPICS)).withColumn("broker_date", F.to_date("broker_time"))
-        if batch_id > 0:
-            # A batch holds few dates; the tables are partitioned by batch and date, so only theirs are read.
-            dates = [row[0] for row in new.select("broker_date").distinct().collect()]
-            for table in (EVENTS, QUARANTINE):
-                before = landed(spark, root, table).where(F.col("broker_date").isin(dates) & (F.col("batch_id") < batch_id))
-                new = new.join(before.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-        decoded = decode_payloads(new)
-        accepted = decoded.where("reason is null").dropDuplicates(MESSAGE_KEY).withColumn("event_date", F.to_date("event_time"))
-        rejected = decoded.where("reason is not null").withColumn("raw_value", F.col("msg_value")).dropDuplicates(MESSAGE_KEY)
-        for table, rows, parts in ((EVENTS, accepted, ["broker_date", "event_date"]), (QUARANTINE, rejected, ["broker_date"])):
-            path = f"{root}/{table}/batch_id={batch_id}"
-            columns = [name for name in _COLUMNS[table] if name not in parts]
-            rows.select(*columns, *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
-
-    return messages.writeStream.foreachBatch(write)
+    """A landed table (``EVENTS`` by UTC date, or ``QUARANTINE``) under ``root``."""
+    columns = [*EVENT_COLUMNS, "event_date"] if table == EVENTS else REJECT_COLUMNS
+    return landed_messages(spark, root).all().where(F.col("kind") == table).select(*columns)
+
+
+def merge_ranges(ranges: DataFrame, keys: Iterable[str] = PARTITION) -> DataFrame:
+    """Ranges that touch or overlap as one, within each of ``keys``."""
+    before = Window.partitionBy(*keys).orderBy("first_offset").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.coalesce(F.col("first_offset") > F.max("last_offset").over(before) + 1, F.lit(True))
+    upto = Window.partitionBy(*keys).orderBy("first_offset").rowsBetween(Window.unboundedPreceding, 0)
+    marked = ranges.withColumn("_gap", gap.cast("long")).withColumn("_range", F.sum("_gap").over(upto))
+    bounds = [F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
+    return marked.groupBy(*keys, "_range").agg(*bounds).drop("_range")
+
+
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """The unbroken ranges of offsets per broker partition."""
+    single = messages.select(*PARTITION, F.col("kafka_offset").alias("first_offset"), F.col("kafka_offset").alias("last_offset"),
+                             F.floor(F.col("kafka_offset") / BLOCK).alias("_block"))
+    return merge_ranges(merge_ranges(single, [*PARTITION, "_block"]).drop("_block"))
+
+
+def _has_landed(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add ``_landed``: true for offsets within the ranges.
+
+    Only offsets up to a partition's newest one are compared with its ranges.
+    """
+    newest = ranges.groupBy(*PARTITION).agg(F.max("last_offset").alias("_newest"))
+    rows = rows.join(newest, PARTITION, "left").withColumn("_old", F.coalesce(F.col("kafka_offset") <= F.col("_newest"), F.lit(False)))
+    ranges = ranges.withColumn("_old", F.lit(True))
+    m, r = rows.alias("m"), ranges.alias("r")
+    same: Column = F.col("kafka_offset").between(F.col("r.first_offset"), F.col("r.last_offset"))
+    for name in (*PARTITION, "_old"):
+        same = same & (F.col(f"m.{name}") == F.col(f"r.{name}"))
+    return m.join(r, same, "left").select("m.*", F.col("r.first_offset").isNotNull().alias("_landed"))
+
+
+def land_batch(messages: DataFrame, root: str, batch_id: int, partitions: Iterable[tuple[str, int]] = ()) -> None:
+    """Decode and write one micro-batch, then bring the ranges and clocks of the partitions up to date.
+
+    ``partitions`` names (topic, partition) pairs to wait for though nothing has come from them yet.
+    """
+    spark, table = messages.sparkSession, landed_messages(messages.sparkSession, root)
+    ranges = BatchTable(spark, f"{root}/ranges", RANGES)
+    before = ranges.read(batch_id - 1)
+    decoded = decode_payloads(messages.where(F.col("topic").isin(*TOPICS, HEARTBEAT_TOPIC)))
+    slim = decoded.withColumn("raw_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).select(
+        *EVENT_COLUMNS, "reason", "raw_value")
+    kind = (F.when(F.col("topic") == HEARTBEAT_TOPIC, HEARTBEATS).when(F.col("_landed"), REPEATED)
+            .when(F.col("reason").isNull(), EVENTS).otherwise(QUARANTINE))
+    rows = _has_landed(slim, before).dropDuplicates(MESSAGE_KEY).withColumn("kind", kind)
+    table.write(rows.withColumn("event_date", utc_date("ts_sec")).select(*_FIELDS), batch_id, ["kind", "event_date"])
+    new = table.read(batch_id)
+    ranges.write(merge_ranges(offset_ranges(new.where(F.col("kind").isin(EVENTS, QUARANTINE))).unionByName(before)), batch_id)
+    _move_clocks(new, root, batch_id, partitions)
+
+
+def _move_clocks(new: DataFrame, root: str, batch_id: int, partitions: Iterable[tuple[str, int]]) -> None:
+    """Write how far each broker partition has been read: a few rows."""
+    clocks = BatchTable(new.sparkSession, f"{root}/clocks", CLOCKS)
+    known = dict.fromkeys(partitions, 0) | {tuple(row[:2]): row[2] for row in clocks.read(batch_id - 1).collect()}
+    latest = new.groupBy(*PARTITION).agg(F.max(F.unix_millis("broker_time"))).collect()
+    beat = max((row[2] for row in latest if row[0] == HEARTBEAT_TOPIC), default=0)
+    read = {tuple(row[:2]): row[2] for row in latest if row[0] != HEARTBEAT_TOPIC and row[2] is not None}
+    for key in {*known, *read}:
+        silent = key not in read or beat >= END_MS
+        known[key] = max(known.get(key, 0), read.get(key, 0), beat if silent else 0)
+    rows = [(*key, clock) for key, clock in known.items()]
+    clocks.write(new.sparkSession.createDataFrame(rows, CLOCKS).coalesce(1), batch_id)
+
+
+def slowest_clock(spark: SparkSession, root: str, batch_id: int) -> int:
+    """Up to when all broker partitions have been read after a batch, in epoch milliseconds."""
+    clocks = BatchTable(spark, f"{root}/clocks", CLOCKS).read(batch_id)
+    return clocks.agg(F.min("clock_ms")).first()[0] or 0

@@ -1,134 +1,142 @@
-"""The live detectors as Structured Streaming queries.
+"""The live detectors, one micro-batch at a time.
 
 Every detector here is the batch operator from ``clickwatch.operators`` with a
-``WindowHook`` that applies the arrival-time rule, so batch and stream share one
-implementation. Event-time bookkeeping:
-
-* one watermark, on ``broker_time`` (arrival), bounds the de-duplication state
-  and is the clock that closes windows;
-* each (event, window) row that arrived in time carries ``_close_ms``, the
-  instant after which its window can no longer change (``window_end`` plus the
-  lateness); a keyed stateful processor accumulates the window and emits it
-  once, when the arrival watermark passes that instant
-  (see ``window_state``).
-
-Only rows that passed the arrival rule reach the accumulators, and a window is
-emitted only after every row that could pass it has been read, so results do
-not depend on how the stream is cut into micro-batches.
+``WindowHook``, so dump and stream share one implementation. The hook
+
+* leaves out what came too late for a window, judged by broker time (see ``lateness``);
+* adds the batch's rows to the windows that were still open after the batch before;
+* hands on the windows that closed: those whose last admissible arrival lies before
+  the time up to which all broker partitions have been read.
+
+A partition that lags keeps its windows open, so it loses nothing, and how the stream is cut
+into micro-batches changes no result. A window is given once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickwatch.functions.expressions import single_precision_ratio
+from clickwatch.functions.expressions import is_click
 from clickwatch.functions.windows import WindowHook
 from clickwatch.operators import alerts as A
-from clickwatch.operators.clicks import rapid_click_alerts
-from clickwatch.operators.ctr import CTR_LABELS, ctr_alerts, windowed_ctr
-from clickwatch.operators.pairing import FAST_CLICK_LABELS, impression_pairs
-from clickwatch.sources.messages import EVENT_COLUMNS, MESSAGE_KEY, TOPICS, decode_payloads
+from clickwatch.operators.ctr import ctr_alerts
+from clickwatch.operators.pairing import fast_click_alerts, impression_pairs, running_gap
+from clickwatch.sources.messages import EVENT_COLUMNS
+from clickwatch.streaming.landing import EVENTS, landed_messages, slowest_clock
 from clickwatch.streaming.lateness import DEFAULT_LATENESS_MS, deadline_ms, on_time
-from clickwatch.streaming.running_gap import running_gap_stream
-from clickwatch.streaming.window_state import arrival_window_aggregate
+from clickwatch.streaming.tables import BatchTable, Totals
 
-# How far the arrival clock trails the latest broker time seen. Messages of a broker
-# partition that lags further behind the others than this are not seen by the
-# detectors (they are landed all the same), and alerts wait this long.
-ARRIVAL_SLACK = "10 minutes"
 ARRIVAL_ORDER = ("broker_time", "topic", "kafka_partition", "kafka_offset")
+PAIR_COLUMNS = ["impression_id", "window_start", "window_end", "uid", "ip", "gap_sec"]
 
-
-def decoded_stream(messages: DataFrame, arrival_slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Messages -> accepted events, each (topic, partition, offset) once.
-
-    Redelivered copies carry the broker time of the original, so de-duplicating
-    within the arrival watermark catches them while keeping the state bounded.
-    """
-    wm = messages.withWatermark("broker_time", arrival_slack)
-    dec = decode_payloads(wm)
-    # One condition with the arrival time in it: Spark then filters above the watermark, and
-    # rejected messages move the clock too.
-    accepted = F.when(F.col("broker_time").isNotNull(), F.col("reason").isNull() & F.col("topic").isin(*TOPICS))
-    events = dec.where(accepted).select(*EVENT_COLUMNS)
-    return events.dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
-def arrival_hook(lateness_ms: int = DEFAULT_LATENESS_MS) -> WindowHook:
-    """Window hook applying the arrival-time rule and closing windows on the arrival clock."""
-
-    def transform(df: DataFrame) -> DataFrame:
-        kept = df.where(on_time("broker_time", "window_end", lateness_ms))
-        return kept.withColumn("_close_ms", deadline_ms("window_end", lateness_ms))
-
-    return WindowHook(carry=ARRIVAL_ORDER, transform=transform, aggregate=arrival_window_aggregate)
-
-
-def stream_windowed_ctr(events: DataFrame, key: str, size: int, slide: int,
-                        lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
-    return windowed_ctr(events, key, size, slide, arrival_hook(lateness_ms))
+# How rows of one window become one, and what the batch operators call the results.
+_MERGE = {"n": F.sum, "clicks": F.sum, "low": F.min, "high": F.max, "first": F.min, "close_ms": F.min}
+_NAMES = {
+    "ctr": {"clicks": "clicks", "n": "_n"},
+    "span": {"n": "clicks", "low": "_lo", "high": "_hi"},
+    "pair": {"n": "_n", "low": "_t0", "high": "_t1", "first": "_first"},
+}
 
 
-def stream_ctr_alerts(events: DataFrame, key: str, size: int, slide: int, threshold: float = 0.2,
-                      min_clicks: int = 3, clicks_below_displays: bool = True,
-                      lateness_ms: int = DEFAULT_LATENESS_MS, label: str | None = None) -> DataFrame:
-    return ctr_alerts(events, key, size, slide, threshold, min_clicks, clicks_below_displays,
-                      label or CTR_LABELS.get(key), arrival_hook(lateness_ms))
+class LiveBatch:
+    """One landed micro-batch and what the detectors know from those before it.
 
-
-def stream_impression_pairs(events: DataFrame, size: int = 60, slide: int = 30,
-                            lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
-    """Pairs credited to the event that arrived first (ties by topic, partition, offset)."""
-    pairs = impression_pairs(events, size, slide, order_by=ARRIVAL_ORDER, carry=("uid", "ip"),
-                             window_hook=arrival_hook(lateness_ms))
-    return pairs.select("impression_id", "window_start", "window_end", "uid", "ip", "gap_sec")
-
-
-def stream_fast_click_alerts(events: DataFrame, key: str, threshold: float = 1.0, size: int = 60,
-                             slide: int = 30, lateness_ms: int = DEFAULT_LATENESS_MS,
-                             label: str | None = None) -> DataFrame:
-    """Latency alerts with the running totals kept in keyed state."""
-    totals = running_gap_stream(stream_impression_pairs(events, size, slide, lateness_ms), key)
-    mean = single_precision_ratio("gap_sum", "pairs")
-    return totals.where(mean < F.lit(float(threshold))).select(
-        key, "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
-        "impression_id", mean.alias("mean_gap"),
-        F.lit(label or FAST_CLICK_LABELS.get(key)).alias("label"))
-
-
-def stream_rapid_click_alerts(events: DataFrame, threshold: float = 5.0, size: int = 60, slide: int = 30,
-                              lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
-    return rapid_click_alerts(events, "uid", threshold, size, slide, window_hook=arrival_hook(lateness_ms))
-
-
-def rule_alert_stream(events: DataFrame, rule: str) -> DataFrame:
-    """One live rule's alerts in the normalised alert schema, with text line and bucket."""
-    if rule == "ctr_uid":
-        out = A.ctr_to_alerts(stream_ctr_alerts(events, "uid", 60, 30), rule, "uid")
-    elif rule == "ctr_ip":
-        out = A.ctr_to_alerts(stream_ctr_alerts(events, "ip", 300, 60), rule, "ip")
-    elif rule == "fast_click_uid":
-        out = A.fast_click_to_alerts(stream_fast_click_alerts(events, "uid"), rule, "uid")
-    elif rule == "fast_click_ip":
-        out = A.fast_click_to_alerts(stream_fast_click_alerts(events, "ip"), rule, "ip")
-    else:
-        raise ValueError(f"not a live rule: {rule}")
-    return A.with_lines(out)
-
-
-def wall_clock_ctr_alerts(events: DataFrame, key: str = "uid", size: int = 60, slide: int = 30,
-                          lag_seconds: int = 10) -> DataFrame:
-    """CTR alerts with a processing-clock lateness rule: an event counts in a window only
-    while the processing machine's clock is before ``window_end + lag_seconds``.
-
-    Replayed history is therefore dropped as late; a live stream behaves like the
-    arrival-time rule with the broker clock replaced by the processing clock.
+    Each window table, ``pairs`` and ``add_totals`` write the state of this batch when they are used.
     """
 
-    def transform(df: DataFrame) -> DataFrame:
-        kept = df.where(on_time(F.current_timestamp(), "window_end", lag_seconds * 1000))
-        return kept.withColumn("_close_ms", deadline_ms("window_end", lag_seconds * 1000))
-
-    hook = WindowHook(carry=ARRIVAL_ORDER, transform=transform, aggregate=arrival_window_aggregate)
-    return ctr_alerts(events, key, size, slide, window_hook=hook)
+    def __init__(self, spark: SparkSession, root: str, batch_id: int, lateness_ms: int = DEFAULT_LATENESS_MS):
+        self.spark, self.root, self.batch_id, self.lateness_ms = spark, root, batch_id, lateness_ms
+        self.read_until = slowest_clock(spark, f"{root}/landed", batch_id)
+        self.read_before = slowest_clock(spark, f"{root}/landed", batch_id - 1)
+        self.events = landed_messages(spark, f"{root}/landed").read(batch_id).where(F.col("kind") == EVENTS).select(*EVENT_COLUMNS)
+        self.totals = key_totals(spark, root)
+
+    def windows(self, name: str) -> WindowHook:
+        """A hook that keeps the open windows under ``name`` and gives those that closed in this batch."""
+
+        def in_time(rows: DataFrame) -> DataFrame:
+            close = deadline_ms("window_end", self.lateness_ms)
+            kept = rows.where(on_time("broker_time", "window_end", self.lateness_ms) & (close > self.read_before))
+            return kept.withColumn("_close_ms", close)
+
+        def add(rows: DataFrame, group: Sequence[str], kind: str, options: dict) -> DataFrame:
+            return self._closed(name, rows, group, kind, options)
+
+        return WindowHook(carry=ARRIVAL_ORDER, transform=in_time, aggregate=add)
+
+    def _closed(self, name: str, rows: DataFrame, group: Sequence[str], kind: str, options: dict) -> DataFrame:
+        one = {"n": F.lit(1).cast("long"), "close_ms": F.col("_close_ms")}
+        if kind == "ctr":
+            one["clicks"] = F.col("_click").cast("long")
+        else:
+            one |= {"low": F.col("ts_sec"), "high": F.col("ts_sec")}
+        if kind == "pair":
+            order = [F.col(column).alias(f"_o{i}") for i, column in enumerate(options["order_by"])]
+            one["first"] = F.struct(*order, *options["carry"])
+        new = rows.select(*group, *(column.alias(part) for part, column in one.items()))
+        table = BatchTable(self.spark, f"{self.root}/windows/{name}", T.StructType([*new.schema, T.StructField("closed", T.BooleanType())]))
+        held = table.read(self.batch_id - 1).where("not closed").drop("closed")
+        merged = new.unionByName(held).groupBy(*group).agg(*(_MERGE[part](part).alias(part) for part in one))
+        table.write(merged.withColumn("closed", F.col("close_ms") <= self.read_until), self.batch_id)
+        return table.read(self.batch_id).where("closed").select(*group, *(F.col(k).alias(v) for k, v in _NAMES[kind].items()))
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The pairs of the windows that closed, credited to the event that arrived first."""
+        return impression_pairs(self.events, 60, 30, order_by=ARRIVAL_ORDER, carry=("uid", "ip"),
+                                window_hook=self.windows("pairs")).select(*PAIR_COLUMNS)
+
+    def carried(self, key: str) -> DataFrame:
+        """Each key's gap sum and number of pairs before this batch."""
+        known = self.totals.until(self.batch_id - 1).where((F.col("key_column") == key) & (F.col("pairs") > 0))
+        return known.select(F.col("key").alias(key), "gap_sum", "pairs")
+
+    def running_gap(self, key: str) -> DataFrame:
+        return running_gap(self.pairs, key, self.carried(key))
+
+    def ctr_alerts(self, key: str, size: int, slide: int) -> DataFrame:
+        return ctr_alerts(self.events, key, size, slide, window_hook=self.windows(f"ctr_{key}"))
+
+    def fast_click_alerts(self, key: str) -> DataFrame:
+        return fast_click_alerts(self.events, key, pairs=self.pairs, carried=self.carried(key))
+
+    def add_totals(self, alerts: DataFrame) -> None:
+        """Add the batch's events, pairs and alerts to each user's and IP's totals."""
+        parts = []
+        for key in ("uid", "ip"):
+            one = {"events": F.lit(1), "clicks": is_click().cast("int"), "last_ts": F.col("ts_sec")}
+            parts.append(_additions(self.events, key, F.col(key), one))
+            parts.append(_additions(self.pairs, key, F.col(key), {"gap_sum": F.col("gap_sec"), "pairs": F.lit(1)}))
+            parts.append(_additions(alerts.where(F.col("rule").endswith(f"_{key}")), key, F.col("alert_key"),
+                                    {"alerts": F.lit(1), "first_alert": F.col("window_end")}))
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        self.totals.add(rows, self.batch_id)
+
+
+# What is known of each user and IP; ``first_alert`` is the end of the first window with an alert.
+TOTALS = {"events": F.sum, "clicks": F.sum, "last_ts": F.max, "gap_sum": F.sum, "pairs": F.sum, "alerts": F.sum, "first_alert": F.min}
+
+
+def key_totals(spark: SparkSession, root: str) -> Totals:
+    """The running totals of all users and IPs of a live job."""
+    return Totals(spark, f"{root}/totals", {"key_column": "string", "key": "string"}, TOTALS)
+
+
+def _additions(rows: DataFrame, key_column: str, key: Column, values: dict[str, Column]) -> DataFrame:
+    columns = [values.get(name, F.lit(0 if merge is F.sum else None)).cast("long").alias(name) for name, merge in TOTALS.items()]
+    return rows.where(key.isNotNull()).select(F.lit(key_column).alias("key_column"), key.alias("key"), *columns)
+
+
+RULES: dict[str, Callable[[LiveBatch], DataFrame]] = {
+    "ctr_uid": lambda batch: A.ctr_to_alerts(batch.ctr_alerts("uid", 60, 30), "ctr_uid", "uid"),
+    "ctr_ip": lambda batch: A.ctr_to_alerts(batch.ctr_alerts("ip", 300, 60), "ctr_ip", "ip"),
+    "fast_click_uid": lambda batch: A.fast_click_to_alerts(batch.fast_click_alerts("uid"), "fast_click_uid", "uid"),
+    "fast_click_ip": lambda batch: A.fast_click_to_alerts(batch.fast_click_alerts("ip"), "fast_click_ip", "ip"),
+}

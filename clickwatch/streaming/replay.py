@@ -3,12 +3,8 @@
 A backfill or a test feeds the live job from an archived table of messages
 instead of the broker. A part of the archive, up to a point of broker time, is
 written in one distributed job; a stream then reads what is there and, after a
-restart, what was added. The arrival clock moves between micro-batches only, so
+restart, what was added. What has been read is judged between micro-batches only, so
 the order of files within a part doesn't matter.
-
-An end marker (a message with no payload, stamped after everything else) lets the
-clock pass the last windows so that they close; the decoder rejects it and it
-never becomes an event.
 """
 
 from __future__ import annotations
@@ -17,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwatch.sources.messages import decode_payloads
+from clickwatch.streaming.landing import END_MS, HEARTBEAT_TOPIC
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_key", T.BinaryType()),
@@ -29,8 +25,6 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("time_type", T.IntegerType()),
 ])
 
-END_MARKER_OFFSET = -1
-
 
 def write_part(messages: DataFrame, source_dir: str, start: int | None = None, stop: int | None = None) -> None:
     """Append the messages with ``start <= broker time < stop`` (epoch seconds, open if None)."""
@@ -41,20 +35,12 @@ def write_part(messages: DataFrame, source_dir: str, start: int | None = None, s
     messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").parquet(source_dir)
 
 
-def last_second(messages: DataFrame) -> int:
-    """The latest second that an arrival or an accepted event is stamped with; 0 without messages."""
-    latest = F.greatest(F.unix_seconds("broker_time"), "ts_sec")
-    return decode_payloads(messages).agg(F.max(latest)).first()[0] or 0
-
-
-def write_end_marker(spark: SparkSession, source_dir: str, after_epoch_sec: int) -> None:
-    """Append one payload-less message stamped at ``after_epoch_sec`` to close the last windows."""
-    marker = spark.range(1).select(
-        F.lit(None).cast("binary").alias("msg_key"), F.lit(None).cast("binary").alias("msg_value"),
-        F.lit("clicks").alias("topic"), F.lit(0).cast("int").alias("kafka_partition"),
-        F.lit(END_MARKER_OFFSET).cast("long").alias("kafka_offset"),
-        F.timestamp_seconds(F.lit(after_epoch_sec)).alias("broker_time"), F.lit(1).cast("int").alias("time_type"))
-    marker.coalesce(1).write.mode("append").parquet(source_dir)
+def write_end(spark: SparkSession, source_dir: str) -> None:
+    """Append the heartbeat after which nothing comes, so that all windows close."""
+    columns = {"topic": F.lit(HEARTBEAT_TOPIC), "kafka_partition": F.lit(0), "kafka_offset": F.lit(END_MS),
+               "broker_time": F.timestamp_millis(F.lit(END_MS))}
+    end = [columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in MESSAGE_SCHEMA]
+    spark.range(1).select(*end).coalesce(1).write.mode("append").parquet(source_dir)
 
 
 def message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,84 +1,97 @@
 """The live detection job: any stream of broker messages in, alerts out.
 
-``start_live_job`` starts one query per rule, one that lands events and puts bad
-messages in quarantine, and one per rule that writes its alerts as text lines, all
-running until they are stopped. Everything is kept under one root folder:
+One query lands every message, decoded once, and runs the four detectors on what has
+landed. Everything is kept under one root folder:
 
-* ``out/<rule>``: alerts as Parquet;
+* ``landed``: events, rejected messages, offset ranges and partition clocks (see ``landing``);
+* ``windows``, ``totals``: what the detectors carry from one micro-batch to the next;
+* ``alerts``: alerts as Parquet;
 * ``sinks/<folder of the rule>/bucket=<hour>``: the same alerts as text lines;
-* ``landed``: the tables of events and of rejected messages;
-* ``checkpoints``: a job started again with the same root goes on where it stopped.
+* ``checkpoint``: a job started again with the same root goes on where it stopped.
 
 Against a broker::
 
-    queries = start_live_job(read_topics(spark, "broker:9092"), "/shared/clickwatch")
+    query = start_live_job(read_topics(spark, "broker:9092"), "/shared/clickwatch")
+
+A micro-batch needs only the folders of the 16 batches before it, so older ones of
+``windows``, ``totals``, ``landed/ranges`` and ``landed/clocks`` can be removed at any time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickwatch.operators.alerts import ALERT_COLUMNS, SINK_DIRS
-from clickwatch.streaming import live
-from clickwatch.streaming.landing import land
+from clickwatch.operators.alerts import ALERT_COLUMNS, with_lines
+from clickwatch.streaming.landing import HEARTBEAT_TOPIC, land_batch
+from clickwatch.streaming.live import RULES, LiveBatch
+from clickwatch.streaming.sinks import append_lines
+from clickwatch.streaming.tables import BatchTable
 
 LIVE_COLUMNS = [*ALERT_COLUMNS, "line", "bucket"]
 _TYPES = {"window_start": "long", "window_end": "long", "metric": "double", "clicks": "long"}
 ALERT_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in LIVE_COLUMNS)
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# How far a heartbeat's time stays behind the clock: a message may need this long from the broker to its topic's end.
+HEARTBEAT_DELAY = 5
+
+
+def follow(messages: DataFrame, root: str, step: Callable[[LiveBatch], None] | None = None,
+           partitions: Iterable[tuple[str, int]] = (), **options) -> DataStreamWriter:
+    """A writer that lands each micro-batch and then takes a ``step`` with it; the caller sets the trigger.
+
+    ``options`` go to ``LiveBatch``.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, f"{root}/landed", batch_id, partitions)
+        if step:
+            step(LiveBatch(batch.sparkSession, root, batch_id, **options))
 
+    return messages.writeStream.foreachBatch(run).option("checkpointLocation", f"{root}/checkpoint")
 
-def start_query(df: DataFrame, root: str, name: str, trigger: dict, path: str | None = None) -> StreamingQuery:
-    """Append a stream to Parquet files, or to text files by ``bucket`` where a ``path`` is given."""
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoints/{name}")
-    writer = writer.trigger(**trigger).format("text" if path else "parquet")
-    if path:
-        writer = writer.partitionBy("bucket")
-    # Keyed state needs the RocksDB store. A query copies the settings when it starts.
-    spark, provider = df.sparkSession, "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, STATE_STORE)
-    try:
-        return writer.start(path or f"{root}/out/{name}")
-    finally:
-        spark.conf.set(provider, before) if before else spark.conf.unset(provider)
 
+def alert_table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/alerts", ALERT_SCHEMA)
 
-def start_landing(messages: DataFrame, root: str, trigger: dict) -> StreamingQuery:
-    """Land all events, and the quarantine of what can't be decoded."""
-    writer = land(messages, f"{root}/landed").option("checkpointLocation", f"{root}/checkpoints/landed")
-    return writer.trigger(**trigger).start()
 
+def detect(batch: LiveBatch) -> None:
+    """Run the four rules on a micro-batch; write its alerts, their lines, and the totals per key."""
+    found = None
+    for rule in RULES.values():
+        alerts = with_lines(rule(batch)).select(*LIVE_COLUMNS)
+        found = alerts if found is None else found.unionByName(alerts)
+    table = alert_table(batch.spark, batch.root)
+    table.write(found, batch.batch_id)
+    written = table.read(batch.batch_id)
+    append_lines(written, f"{batch.root}/sinks", batch.batch_id)
+    batch.add_totals(written)
 
-def start_detection(messages: DataFrame, root: str, trigger: dict) -> list[StreamingQuery]:
-    """One query per rule that writes its alerts, and the landing of all messages."""
-    events = live.decoded_stream(messages)
-    rules = [start_query(live.rule_alert_stream(events, rule).select(*LIVE_COLUMNS), root, rule, trigger)
-             for rule in SINK_DIRS]
-    return [*rules, start_landing(messages, root, trigger)]
 
+def with_heartbeats(messages: DataFrame) -> DataFrame:
+    """The stream with a heartbeat a second, so that windows also close while no message comes.
 
-def start_line_export(spark: SparkSession, root: str, trigger: dict) -> list[StreamingQuery]:
-    """One query per rule that writes its committed alerts as text lines, each once."""
-    queries = []
-    for rule, folder in SINK_DIRS.items():
-        alerts = spark.readStream.schema(ALERT_SCHEMA).parquet(f"{root}/out/{rule}")
-        queries.append(start_query(alerts.select("line", "bucket"), root, f"{rule}-lines", trigger,
-                                   path=f"{root}/sinks/{folder}"))
-    return queries
+    A micro-batch reads every partition up to its end, or some of each that has more. So one
+    that brings nothing has been read up to the time of the heartbeats beside it.
+    """
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    columns = {
+        "topic": F.lit(HEARTBEAT_TOPIC),
+        "kafka_offset": F.col("value"),
+        "broker_time": F.col("timestamp") - F.expr(f"interval {HEARTBEAT_DELAY} seconds"),
+    }
+    beats = ticks.select(*(columns.get(f.name, F.lit(0 if f.name == "kafka_partition" else None)).cast(f.dataType).alias(f.name)
+                           for f in messages.schema))
+    return messages.unionByName(beats)
 
 
-def start_live_job(messages: DataFrame, root: str, interval: str = "30 seconds") -> list[StreamingQuery]:
-    """Start all queries of the live job over a stream of messages; they run until stopped."""
-    trigger = {"processingTime": interval}
-    return [*start_detection(messages, root, trigger), *start_line_export(messages.sparkSession, root, trigger)]
+def start_live_job(messages: DataFrame, root: str, interval: str = "15 seconds") -> StreamingQuery:
+    """Start the live job over a stream of messages; it runs until stopped."""
+    return follow(with_heartbeats(messages), root, detect).trigger(processingTime=interval).start()
 
 
 def live_alerts(spark: SparkSession, root: str) -> DataFrame:
     """All alerts that the job under ``root`` has written."""
-    parts = [spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/out/{rule}") for rule in SINK_DIRS]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return alert_table(spark, root).all()

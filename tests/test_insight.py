@@ -58,3 +58,57 @@ def test_only_one_whole_json_object_is_an_event(spark):
     bad = [good + " x", good + good, f"{good},{good}", good.replace('"', "'"), good[:-1] + ',"x":NaN}', "[1]", ""]
     rows = spark.createDataFrame([(text.encode(),) for text in [good, f" {good}\n", *bad]], "msg_value binary")
     assert [r["reason"] for r in decode_payloads(rows).collect()] == [None, None, *["not_json"] * len(bad)]
+
+
+def test_incidents_join_windows_that_touch(spark):
+    from clickwatch.plans.insight import alert_incidents
+
+    rows = [("ctr_uid", "a", 0, 60, 0.5), ("fast_click_uid", "a", 60, 120, 0.1), ("fast_click_uid", "a", 60, 120, 0.2),
+            ("ctr_uid", "a", 150, 210, 0.9), ("ctr_ip", "a", 0, 300, 0.3), ("ctr_ip", "a", 60, 120, 0.4), ("ctr_ip", "a", 240, 540, 0.2)]
+    alerts = spark.createDataFrame(rows, "rule string, alert_key string, window_start long, window_end long, metric double")
+    found = sorted((tuple(r) for r in alert_incidents(alerts).collect()), key=str)
+    assert found == [("ip", "a", 0, 540, 3, 1, 0.4, None), ("uid", "a", 0, 120, 3, 2, 0.5, 0.1), ("uid", "a", 150, 210, 1, 1, 0.9, None)]
+
+
+def test_valid_traffic_leaves_out_flagged_events(spark):
+    from clickwatch.plans.insight import valid_traffic_by_hour
+
+    events = spark.createDataFrame(
+        [(1, "click", 3600), (2, "display", 7199), (3, "display", 3700), (4, "Click", 3601), (5, "click", None), (6, None, 7200)],
+        "line_no long, event_type string, ts_sec long")
+    flags = spark.createDataFrame([(n, n == 1, False, n == 3, False) for n in range(1, 7)],
+                                  "line_no long, ctr_uid boolean, ctr_ip boolean, fast_click_uid boolean, fast_click_ip boolean")
+    found = sorted(tuple(r) for r in valid_traffic_by_hour(events, flags).collect())
+    assert found == [(3600, 1, 2, 0, 1, 0.5, 0.0), (7200, 0, 0, 0, 0, None, None)]
+
+
+def test_reach_of_any_range_comes_close_to_the_exact_count(spark):
+    from pyspark.sql import functions as F
+
+    from clickwatch.operators.reach import daily_summaries, reach_by_days
+
+    events = spark.range(300_000).select(
+        (F.col("id") % 3 * 172_800).alias("ts_sec"), (F.col("id") % 90_001).cast("string").alias("impression_id"),
+        F.lit("u").alias("uid"))
+    found = reach_by_days(daily_summaries(events)).collect()
+    assert len(found) == 6
+    for row in found:
+        days = (row["to_date"] - row["from_date"]).days // 2 + 1
+        first = (row["from_date"].toordinal() - 719_163) // 2
+        exact = len({n % 90_001 for n in range(300_000) if first <= n % 3 < first + days})
+        assert row["events"] == 100_000 * days and row["users_estimate"] == 1
+        assert abs(row["impressions_estimate"] - exact) < 0.02 * exact
+
+
+def test_a_question_about_an_hour_reads_its_folder(spark, tmp_path):
+    from clickwatch.operators.time_order import read_in_order, write_in_order
+
+    rows = [("clicks", n % 2, n, 7000 + 100 * (n % 9)) for n in range(40)]
+    events = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, ts_sec long")
+    write_in_order(events, f"{tmp_path}/t")
+    want = [(i + 1, *row) for i, row in enumerate(sorted(rows, key=lambda r: (r[3], *r[:3])))]
+    assert sorted(map(tuple, read_in_order(spark, f"{tmp_path}/t").collect())) == want
+    hour = read_in_order(spark, f"{tmp_path}/t", 7200, 10_800)
+    assert sorted(map(tuple, hour.collect())) == [row for row in want if row[4] >= 7200]
+    plan = hour._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_hour" in plan

@@ -1,27 +1,29 @@
-"""Streams lose nothing: lagging partitions, late redelivery, last windows and events from the future.
+"""Streams lose nothing: lagging partitions, late redelivery, idle streams, repeated batches and hot keys.
 
 The messages are made up for the tests.
 """
 
 import json
+import time
 from datetime import UTC, datetime
 
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from clickwatch.operators.alerts import SINK_DIRS
 from clickwatch.streaming import jobs as stream_jobs
 from clickwatch.streaming import service
-from clickwatch.streaming.landing import EVENTS, QUARANTINE, land, landed
-from clickwatch.streaming.replay import MESSAGE_SCHEMA, message_stream, write_end_marker, write_part
-from clickwatch.streaming.sinks import read_alert_folders
-from clickwatch.streaming.window_state import FIRST, SUMS, combine_rows, merge
+from clickwatch.streaming.landing import EVENTS, QUARANTINE, RANGES, land_batch, landed, merge_ranges, offset_ranges
+from clickwatch.streaming.live import LiveBatch
+from clickwatch.streaming.replay import MESSAGE_SCHEMA, message_stream, write_part
+from clickwatch.streaming.sinks import AlertFiles, append_lines
+from clickwatch.streaming.tables import BatchTable, Totals
 
 T0 = 1777939200 - 3600
 
 
-def message(partition, offset, arrived, ts=None, uid="u", kind="click", value=None):
-    event = {"eventType": kind, "uid": uid, "ip": "i", "impressionId": f"m{partition}-{offset}", "timestamp": ts if ts is not None else arrived}
+def message(partition, offset, arrived, ts=None, uid="u", kind="click", value=None, impression=None):
+    event = {"eventType": kind, "uid": uid, "ip": "i", "impressionId": impression or f"m{partition}-{offset}",
+             "timestamp": ts if ts is not None else arrived}
     text = json.dumps(event) if value is None else value
     return (None, text.encode(), "clicks", partition, offset, datetime.fromtimestamp(arrived, UTC), 1)
 
@@ -31,22 +33,41 @@ def archive(spark, folder, rows):
     return str(folder)
 
 
-def test_every_message_lands_once_however_late(spark, tmp_path):
+@pytest.fixture
+def new_york(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_every_message_lands_once_however_late_and_in_any_time_zone(spark, tmp_path, new_york):
     late = [message(1, 0, T0 + 5), message(1, 1, T0 + 6, value="{broken")]
     batches = [
         [message(0, 0, T0), message(0, 1, T0 + 4000)],
         [message(0, 2, T0 + 9000), message(0, 2, T0 + 9000)],
         [*late, message(0, 1, T0 + 4000)],
-        [*late, message(0, 3, T0 + 90_000, ts=T0 + 90_000 + 4 * 3600)],
+        [*late, message(0, 4, T0 + 90_000, ts=T0 + 90_000 + 4 * 3600)],
     ]
-    for rows in batches:  # a run for each, resumed from the checkpoint
-        write_part(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{tmp_path}/source")
-        writer = land(message_stream(spark, f"{tmp_path}/source"), f"{tmp_path}/landed")
-        writer.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start().awaitTermination()
-    events = landed(spark, f"{tmp_path}/landed", EVENTS).select("kafka_partition", "kafka_offset").collect()
-    assert sorted(map(tuple, events)) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0)]
-    rejects = landed(spark, f"{tmp_path}/landed", QUARANTINE).select("kafka_partition", "kafka_offset", "reason", "raw_value").collect()
+    for number, rows in enumerate(batches):
+        for _ in range(1 + number % 2):  # a batch that is repeated replaces itself
+            land_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), str(tmp_path), number)
+    events = landed(spark, str(tmp_path), EVENTS).select("kafka_partition", "kafka_offset", F.col("event_date").cast("string"))
+    dates = {T0: "2026-05-04", T0 + 4000: "2026-05-05"}
+    want = [(0, 0, dates[T0]), (0, 1, dates[T0 + 4000]), (0, 2, "2026-05-05"), (0, 4, "2026-05-06"), (1, 0, dates[T0])]
+    assert sorted(map(tuple, events.collect())) == want
+    rejects = landed(spark, str(tmp_path), QUARANTINE).select("kafka_partition", "kafka_offset", "reason", "raw_value").collect()
     assert [(r[0], r[1], r[2], bytes(r[3])) for r in rejects] == [(1, 1, "not_json", b"{broken")]
+    ranges = BatchTable(spark, f"{tmp_path}/ranges", RANGES).read(3).drop("topic").collect()
+    assert sorted(map(tuple, ranges)) == [(0, 0, 2), (0, 4, 4), (1, 0, 1)]
+
+
+def test_ranges_join_across_blocks(spark):
+    offsets = [*range(65_530, 65_545), 65_546, 65_547, 200_000]
+    rows = spark.createDataFrame([("clicks", 0, n) for n in offsets], "topic string, kafka_partition int, kafka_offset long")
+    found = offset_ranges(rows)
+    assert sorted(map(tuple, found.drop("topic", "kafka_partition").collect())) == [(65_530, 65_544), (65_546, 65_547), (200_000, 200_000)]
+    gap = spark.createDataFrame([("clicks", 0, 65_545, 65_545)], RANGES)
+    assert merge_ranges(found.unionByName(gap)).count() == 2
 
 
 def test_last_windows_close_and_events_from_the_future_count(spark, tmp_path):
@@ -55,6 +76,33 @@ def test_last_windows_close_and_events_from_the_future_count(spark, tmp_path):
     assert found == {(T0 - 30, 2), (T0, 2), (T0 + 4 * 3600 - 30, 1), (T0 + 4 * 3600, 1)}
 
 
+def test_a_lagging_partition_keeps_windows_open(spark, tmp_path):
+    """Partition 1 delivers 27 minutes late, in a batch of its own; its clicks still count in their window."""
+    batches = [[message(0, 0, T0), message(0, 1, T0 + 1700)], [message(1, 0, T0 + 1)], [message(1, 1, T0 + 1800)]]
+    closed = []
+    for number, rows in enumerate(batches):
+        land_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{tmp_path}/landed", number, [("clicks", 0), ("clicks", 1)])
+        batch = LiveBatch(spark, str(tmp_path), number)
+        windows = stream_jobs.windowed_ctr(batch.events, "uid", 60, 30, batch.windows("ctr_uid"))
+        closed.append(sorted((r["window_start"] - T0, r["clicks"]) for r in windows.collect()))
+    assert closed == [[], [], [(-30, 2), (0, 2)]]
+
+
+def test_means_go_on_over_batches_and_repeats_change_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Totals, "MERGE_EVERY", 3)
+    shown = [[message(0, 4 * i + j, T0 + 600 * i + 5 * j, impression=f"m{i}-{j % 2}") for j in range(4)] for i in range(6)]
+    found = []
+    for number, rows in enumerate(shown):
+        for _ in range(1 + (number in (2, 3))):
+            land_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{tmp_path}/landed", number)
+            batch = LiveBatch(spark, str(tmp_path), number)
+            running = batch.running_gap("uid").select("window_start", "impression_id", "gap_sum", "pairs").collect()
+            batch.add_totals(spark.createDataFrame([], service.ALERT_SCHEMA))
+        found += map(tuple, running)
+    found.sort()
+    assert len(found) == 20 and [(r[2], r[3]) for r in found] == [(10 * n, n) for n in range(1, 21)]
+
+
 def test_a_restart_before_the_first_message_changes_nothing(spark, tmp_path):
     later = stream_jobs.RESTART_AT + 500
     shown = [message(0, n, later + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
@@ -63,27 +111,53 @@ def test_a_restart_before_the_first_message_changes_nothing(spark, tmp_path):
     assert alerts and all(r["clicks"] == 8 and r["metric"] == pytest.approx(0.5) for r in alerts)
 
 
-def test_a_running_job_writes_every_alert_as_a_line_once(spark, tmp_path):
-    shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
-    messages = spark.createDataFrame([*shown, message(0, 99, T0, value="{broken")], MESSAGE_SCHEMA)
+def test_the_live_job_closes_windows_on_an_idle_stream(spark, tmp_path):
+    now = int(time.time()) - 90
+    shown = [message(0, n, now + n % 3, kind="click" if n % 3 == 0 else "display") for n in range(24)]
+    write_part(spark.createDataFrame([*shown, message(0, 99, now, value="{broken")], MESSAGE_SCHEMA), f"{tmp_path}/source")
     root = str(tmp_path / "job")
-    for rows in (messages, None):  # started again, the job goes on where it stopped
-        if rows is None:
-            write_end_marker(spark, f"{tmp_path}/source", T0 + 3600)
-        else:
-            write_part(rows, f"{tmp_path}/source")
-        queries = service.start_live_job(message_stream(spark, f"{tmp_path}/source"), root, "1 second")
-        for query in queries:
-            query.processAllAvailable()
-        for query in queries:
-            query.stop()
-    alerts = service.live_alerts(spark, root)
-    assert {(r["rule"], r["clicks"]) for r in alerts.collect()} == {("ctr_uid", 8), ("ctr_ip", 8)}
-    lines = read_alert_folders(spark, f"{root}/sinks", list(SINK_DIRS.values()))
-    written = sorted((r["bucket"], r["line"]) for r in lines.collect())
-    assert written == sorted((r["bucket"], r["line"]) for r in alerts.collect())
-    rejects = {r["reason"] for r in landed(spark, f"{root}/landed", QUARANTINE).where("kafka_offset >= 0").collect()}
-    assert rejects == {"not_json"}
+    query = service.start_live_job(message_stream(spark, f"{tmp_path}/source"), root, "1 second")
+    alerts, deadline = [], time.time() + 90
+    while len(alerts) < 4 and time.time() < deadline:
+        time.sleep(3)
+        done = query.lastProgress["batchId"] if query.lastProgress else -1
+        alerts = service.alert_table(spark, root).read(*range(done + 1)).collect()
+    query.stop()
+    assert {(r["rule"], r["clicks"]) for r in alerts} == {("ctr_uid", 8), ("ctr_ip", 8)}
+    lines = AlertFiles(spark, root).lines().collect()
+    assert sorted((r["bucket"], r["line"]) for r in lines) == sorted((r["bucket"], r["line"]) for r in alerts)
+    assert {r["reason"] for r in landed(spark, f"{root}/landed", QUARANTINE).collect()} == {"not_json"}
+
+
+def test_merged_alert_files_hold_every_line_once(spark, tmp_path):
+    root, files = str(tmp_path), AlertFiles(spark, str(tmp_path))
+
+    def add(batch_id, *lines):
+        rows = [("ctr_uid", line, bucket) for bucket, line in lines]
+        append_lines(spark.createDataFrame(rows, "rule string, line string, bucket string"), f"{root}/sinks", batch_id)
+
+    def seen(version):
+        return sorted((r["bucket"], r["line"]) for r in files.lines(version).collect())
+
+    first = [("a", "(x)"), ("a", "(x)"), ("a", "(with\na break)"), ("b", "(ü)")]
+    add(0, *first[:2])
+    add(1, *first[2:])
+    version = files.merge(1)
+    assert version == 0 and seen(-1) == seen(0) == sorted(first)
+    add(2, ("a", "(new)"))
+    assert seen(0) == sorted([*first, ("a", "(new)")])
+    assert files.merge(1, 0) == 0, "nothing new up to that batch"
+    assert files.merge(2, 0, largest=10) == 1 and seen(1) == sorted([*first, ("a", "(new)")])
+    versions = {r["bucket"]: r["file"].split("/merged/files/")[1][0] for r in files.lines(1).collect()}
+    assert versions == {"a": "1", "b": "0"}
+
+
+def test_totals_read_few_batches(spark, tmp_path):
+    totals = Totals(spark, str(tmp_path), {"key": "string"}, {"n": F.sum, "first": F.min})
+    for batch_id in range(19):
+        totals.add(spark.createDataFrame([("a", 1, batch_id), ("a", 1, 50)], "key string, n long, first long"), batch_id)
+    assert [tuple(r) for r in totals.until(18).collect()] == [("a", 38, 0)]
+    assert len(totals.until(18).inputFiles()) <= 2 * 8 and totals.until(-1).count() == 0
 
 
 def test_corrections_name_what_late_events_change(spark, tmp_path):
@@ -95,15 +169,18 @@ def test_corrections_name_what_late_events_change(spark, tmp_path):
     seen = {(r["alert_key"], r["status"], r["live_clicks"], r["full_clicks"]) for r in found}
     # The late click makes as many clicks as displays, which is no alert.
     assert seen == {("u", "withdrawn", 4, None), ("v", "missed", None, 4)}
+    tried = {r["lateness_sec"]: tuple(r)[2:6] for r in stream_jobs.lateness_backtest(spark, base).where("rule = 'ctr_uid'").collect()}
+    # Two windows hold these events.
+    assert tried[10] == (0, 0, 2, 2) and tried[600] == (2, 0, 0, 0)
 
 
-def test_combined_rows_equal_single_ones(spark):
-    columns = ["uid", *SUMS, *FIRST]
-    rows = [("hot", 1, n % 2, 100 - n, 100 - n, 5, 50 - n % 7, "clicks", n % 3, n, f"c{n}", "d") for n in range(50)]
-    table = pa.table(dict(zip(columns, map(list, zip(*rows, strict=True)), strict=True)))
-    (whole,) = pa.Table.from_batches(combine_rows(["uid"], FIRST)(iter(table.to_batches()))).to_pylist()
-    single = rows[0][1:]
-    for row in rows[1:]:
-        single = merge(single, row[1:])
-    assert tuple(whole.values())[1:] == single
-    assert single[:4] == (50, 25, 51, 100) and single[9] == "c6"
+def test_events_are_blocked_once_an_alert_is_known(spark, tmp_path):
+    shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
+    # The first window with an alert ends at T0 + 30, and its alert is known ten seconds later.
+    after = [message(1, 0, T0 + 39), message(1, 1, T0 + 40), message(1, 2, T0 + 40, uid="v"), message(1, 3, T0 + 900, ts=T0)]
+    found = stream_jobs.block_flagged_traffic(spark, archive(spark, tmp_path, shown + after))
+    assert found.count() == 28
+    flags = {r["kafka_offset"]: (r["blocked_uid"], r["blocked_ip"]) for r in found.where("kafka_partition = 1").collect()}
+    assert {n: flag[0] for n, flag in flags.items()} == {0: False, 1: True, 2: False, 3: True}
+    # The IP's windows slide by a minute, and the first one ends with T0.
+    assert flags[3][1] and not found.where("kafka_partition = 0 and (blocked_uid or blocked_ip)").count()
