@@ -30,7 +30,10 @@ from pyspark.sql import functions as F
 from clickwatch.llm.texts import text_udf
 
 CHARS_PER_ERROR = 12
-LEAST_CHARS = 40
+# Shorter items count only without an error and as whole words; the shortest are too common to tell anything.
+LEAST_FOR_ERRORS, LEAST_CHARS = 40, 15
+# From here on scripts write no spaces between words, and a character says as much as two letters.
+WIDE = "\u2e80"
 # Characters of items that one automaton holds.
 BLOCK_CHARS = 2_000_000
 
@@ -46,6 +49,23 @@ def normalise(text: str) -> str:
     return _OTHER.sub(" ", text).strip()
 
 
+def errors(item: str) -> int:
+    """The number of edits that an item may have."""
+    return len(item) // CHARS_PER_ERROR if len(item) >= LEAST_FOR_ERRORS else 0
+
+
+def usable(item: str) -> bool:
+    """Whether a normalised item is long enough to be searched."""
+    return len(item) + sum(char >= WIDE for char in item) >= LEAST_CHARS
+
+
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether a part of a normalised text begins and ends with a word, where words have spaces between."""
+    return all(
+        at in (0, len(text)) or " " in text[at - 1 : at + 1] or max(text[at - 1 : at + 1]) >= WIDE for at in (start, stop)
+    )
+
+
 def edit_search(item: str, text: str) -> tuple[int, int]:
     """The smallest edit distance between the item and any part of the text, and where that part ends.
 
@@ -83,7 +103,7 @@ class Matcher:
     def build(self) -> None:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, item) in enumerate(self.items):
-            n = len(item) // CHARS_PER_ERROR + 1
+            n = errors(item) + 1
             cuts = [len(item) * k // n for k in range(n + 1)]
             for start, stop in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(item[start:stop], []).append((number, start))
@@ -110,7 +130,11 @@ class Matcher:
         found = []
         for number, starts in likely.items():
             item_id, item = self.items[number]
-            budget = len(item) // CHARS_PER_ERROR
+            budget = errors(item)
+            if len(item) < LEAST_FOR_ERRORS:
+                whole = [start for start in sorted(starts) if whole_words(text, start, start + len(item))]
+                found += [(item_id, 0, start, len(item)) for start in whole[:1]]
+                continue
             best = min((*edit_search(item, text[low:high]), low) for low, high in _windows(starts, len(item), budget))
             if best[0] <= budget:
                 start = max(0, best[2] + best[1] - len(item))
@@ -137,7 +161,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item_id, text in items.where("text is not null").select("item_id", "text").orderBy("item_id").toLocalIterator():
         item = normalise(text)
-        if len(item) >= LEAST_CHARS:
+        if usable(item):
             block.append((item_id, item))
             size += len(item)
         if size >= BLOCK_CHARS:

@@ -15,11 +15,15 @@ their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
+import sys
 import zlib
 from collections import Counter
 from functools import lru_cache
+from pathlib import Path
+from unicodedata import category, is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +39,27 @@ END_TOKEN = 1
 
 @lru_cache(maxsize=2)
 def _token_bytes(path: str) -> Remembered:
-    """Word -> its token ids as little-endian unsigned 32-bit numbers."""
+    """Word -> its token ids as little-endian unsigned 32-bit numbers.
+
+    Most words are lower-case letters alone. The tokenizer's rules for case, white space,
+    punctuation and special tokens don't change these, so they are encoded without them.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
-    tokenizer = Tokenizer.from_file(path)
+    whole, rules = Tokenizer.from_file(path), json.loads(Path(path).read_text("utf-8"))
+    letters = Tokenizer.from_str(json.dumps(rules | {"normalizer": None, "added_tokens": []}))
+    letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def encode(words: list[str]) -> list[bytes]:
-        return [pack_ids(len(x), *x.ids) for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        plain = [word.isalpha() and word.lower() == word and is_normalized("NFC", word) for word in words]
+        found = {}
+        for tokenizer, kind in ((letters, True), (whole, False)):
+            part = [word for word, is_plain in zip(words, plain, strict=True) if is_plain == kind]
+            encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            found[kind] = iter([pack_ids(len(x), *x.ids) for x in encoded])
+        return [next(found[is_plain]) for is_plain in plain]
 
     def pack_ids(n: int, *ids: int) -> bytes:
         return struct.pack(f"<{n}I", *ids)
@@ -50,12 +67,24 @@ def _token_bytes(path: str) -> Remembered:
     return Remembered(encode)
 
 
+@lru_cache(maxsize=1)
+def _before_mark() -> str:
+    """A pattern for stops after letters that end with a mark once normalised: the two are then one token."""
+
+    def is_word(char: str) -> bool:
+        return category(char)[0] in "LN"
+
+    odd = [c for c in map(chr, range(sys.maxunicode + 1)) if is_word(c) and not is_word(normalize("NFC", c).lower()[-1])]
+    return f"[{''.join(odd)}][.,]+$"
+
+
 def token_ids(texts: pa.Array, path: str) -> list[bytes]:
     """Each text's token ids as bytes, 4 a token.
 
     The tokenizer drops white space and case, and no token spans white space, so
     words are encoded once and joined. Full stops and commas after a letter or digit
-    are tokens of their own, so words are encoded without those at their end.
+    are tokens of their own, so words are encoded without those at their end. A few letters
+    become a letter and a mark first; these keep what follows them.
     """
     lists = pc.ascii_split_whitespace(texts)
     _, encoded = split_values(lists)
@@ -63,6 +92,7 @@ def token_ids(texts: pa.Array, path: str) -> list[bytes]:
     # Special tokens are found before the case is dropped, so these keep theirs.
     words = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
     cores = pc.replace_substring_regex(words, r"([\p{L}\p{N}])[.,]+$", r"\1")
+    cores = pc.if_else(pc.match_substring_regex(words, _before_mark()), words, cores)
     sizes = pc.subtract(pc.binary_length(words), pc.binary_length(cores)).to_numpy()
     ended = np.flatnonzero(sizes)
     tails = [word[-size:] for word, size in zip(words.take(ended).to_pylist(), sizes[ended].tolist(), strict=True)]

@@ -25,8 +25,8 @@ from pyspark.sql import Column
 
 from clickwatch.llm.texts import WORD_SLICE_BYTES, Remembered, split_values, sums, text_udf
 
-ODD_SPACES = "^ |  | $"
-SAFE_SPACE = re.compile("(?<=[^ ]) (?=[^ ])")
+ODD_SPACES = "^ |  | $|\u2581"
+SAFE_SPACE = re.compile("(?<=[^ \u2581]) (?=[^ \u2581])")
 BATCH_BYTES = 1 << 18
 
 

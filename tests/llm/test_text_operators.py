@@ -76,8 +76,9 @@ def test_token_counts_equal_the_library():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    found = token_counts.token_counts(filled(pa.array(ODD_TEXTS, pa.string())), path)
-    assert found.tolist() == [len(model.encode(text or "")) for text in ODD_TEXTS]
+    texts = [*ODD_TEXTS, "\u2581 \U0001f600", "a \u2581b \u2581\u2581 c", "a\u2581", "\u2581"]
+    found = token_counts.token_counts(filled(pa.array(texts, pa.string())), path)
+    assert found.tolist() == [len(model.encode(text or "")) for text in texts]
 
 
 def test_token_ids_equal_the_library():
@@ -158,6 +159,32 @@ def test_edit_search_equals_the_distance_table():
         assert edit_search(item, text)[0] == min(row)
 
 
+def test_every_letter_before_a_stop_gets_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0x30000) if chr(c).isalnum()]
+    # Not too many rare ones of one kind: every ideograph and syllable is split alike.
+    letters = [c for c in letters if not ("\u3400" <= c <= "\ud7a3" or c > "\U00016000") or ord(c) % 64 == 0]
+    texts = [text for c in letters for text in (f"a{c}.", f"{c},")]
+    found = packing.token_ids(pa.array(texts), path)
+    want = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, ids, x in zip(texts, found, want, strict=True) if np.frombuffer(ids, "<u4").tolist() != x.ids] == []
+
+
+def test_short_items_are_found_as_whole_words_only(spark):
+    items = {1: "two and two is", 2: "Two plus two is?", 3: "\u4e2d\u56fd\u6700\u957f\u7684\u6cb3\u6d41\u662f\u54ea\u4e00\u6761\u6cb3", 4: "what is it"}
+    texts = {
+        1: "so TWO plus, two is... four", 2: "two plus two isn", 3: "xtwo plus two is", 4: f"\u8bf7\u95ee{items[3]}\u5462",
+        5: "what is it", 6: "two  plus two is", 7: "xtwo plus two is two plus two is",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    hits = benchmark_hits(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    # The first has 14 characters and the last 10, which is too short.
+    assert sorted((r["doc_id"], r["item_id"], r["distance"]) for r in hits) == [(1, 2, 0), (4, 3, 0), (6, 2, 0), (7, 2, 0)]
+
+
 def test_benchmark_items_are_found_with_small_edits_only(spark):
     item = "Which of these seven rivers crosses the most borders on its way to the northern sea, and why does it do so?"
     docs = spark.createDataFrame(
