@@ -300,8 +300,8 @@ def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived broker messages that cannot be decoded, with the reason."""
-    return M.reject_messages(read_table(spark, base_dir, "ad_messages"))
+    """Archived broker messages that cannot be decoded, written to a quarantine table with the reason."""
+    return _written(M.reject_messages(read_table(spark, base_dir, "ad_messages")), "quarantine")
 
 
 def topic_event_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -323,9 +323,16 @@ def dedupe_alert_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_alert_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The archive's content after upserting this run's batch alerts."""
+    """This run's batch alerts upserted into the archive, which is written as a new version."""
     run = A.with_lines(all_alerts(spark, base_dir))
-    return archive.merge_into_archive(read_table(spark, base_dir, "alert_archive"), run)
+    return _written(archive.merge_into_archive(read_table(spark, base_dir, "alert_archive"), run), "alert-archive")
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new table and read back."""
+    path = f"{fresh_subdir(rows.sparkSession, name)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 # --- reports on the detectors -----------------------------------------------------------------

@@ -9,6 +9,8 @@ there is no join and no driver-side step.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +28,21 @@ def write_profile(events: DataFrame, root: str) -> None:
     """Write the whole profile under ``root``: ``ctr_<key>`` and ``delay_<key>`` for users and
     IPs, the one-row ``summary``, and ``charts`` (see ``read_charts``)."""
     spark = events.sparkSession
-    ctr, delay = {}, {}
-    for key in KEYS:
-        P.lifetime_ctr(events, key).write.parquet(f"{root}/ctr_{key}")
-        P.click_delay_stats(P.click_delay(events, key), key).write.parquet(f"{root}/delay_{key}")
-        ctr[key], delay[key] = (spark.read.parquet(f"{root}/{table}_{key}") for table in ("ctr", "delay"))
-    profile_summary(events, ctr["uid"], ctr["ip"]).write.parquet(f"{root}/summary")
+    tables = {f"ctr_{key}": P.lifetime_ctr(events, key) for key in KEYS}
+    tables |= {f"delay_{key}": P.click_delay_stats(P.click_delay(events, key), key) for key in KEYS}
+    _write_side_by_side(tables, root)
+    ctr, delay = ({key: spark.read.parquet(f"{root}/{table}_{key}") for key in KEYS} for table in ("ctr", "delay"))
+    rest = {"summary": profile_summary(events, ctr["uid"], ctr["ip"])}
     for key in KEYS:
-        for chart, rows in profile_charts(key, ctr[key], delay[key]).items():
-            rows.write.parquet(f"{root}/charts/chart={chart}/key_column={key}")
+        rest |= {f"charts/chart={chart}/key_column={key}": rows for chart, rows in profile_charts(key, ctr[key], delay[key]).items()}
+    _write_side_by_side(rest, root)
+
+
+def _write_side_by_side(tables: dict[str, DataFrame], root: str) -> None:
+    """Write small tables at the same time, so that the cluster isn't idle between their short jobs."""
+    with ThreadPoolExecutor(8) as pool:
+        for written in [pool.submit(rows.write.parquet, f"{root}/{name}") for name, rows in tables.items()]:
+            written.result()
 
 
 def read_charts(spark: SparkSession, root: str) -> DataFrame:
