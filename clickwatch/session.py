@@ -6,6 +6,7 @@ streaming state go under the folder the cluster names in ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,17 @@ def _configured_root(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session: ``spark.checkpoint.dir``, else one in the warehouse.
+    """The shared checkpoint folder of this session: ``spark.checkpoint.dir``.
 
-    Both are storage that every executor can reach. The session's own setting is
+    On a single machine without this setting, a folder in the warehouse serves. A cluster
+    must name one, as its warehouse may be a folder of one machine. The session's own setting is
     never replaced.
     """
-    root = _configured_root(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    root = _configured_root(spark)
+    if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
