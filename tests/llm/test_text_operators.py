@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickwatch.llm import boosting, licenses, packing, quality, token_counts
 from clickwatch.llm.decontamination import benchmark_hits, drop_contaminated, edit_search
 from clickwatch.llm.language import fit_language, identify
+from clickwatch.llm.license_rules import WORDINGS
 from clickwatch.llm.texts import filled
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -144,6 +145,45 @@ def test_license_places_and_suppression():
     assert [f["label"] for f in licenses.scan("GNU Affero General Public License")["findings"]] == ["agpl"]
     assert licenses.scan("")["n_words"] == 0 and licenses.scan("commit early")["labels"] == ""
 
+def test_licence_texts_are_told_apart_without_their_names():
+    free = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
+        " * documentation files (the \"Software\"), to deal in the Software without restriction, and to permit persons to\n"
+        " * whom the Software is furnished to do so"
+    )
+    as_is = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND'
+    notice = "subject to the following conditions:\n * The above copyright notice and this permission notice shall be included"
+    bsd = (
+        "Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other\n"
+        "# materials provided with the distribution.\n# "
+    )
+    advertising = (
+        "3. All advertising materials mentioning features or use of this software must display the following\n"
+        "acknowledgement: This product includes software developed by the organization.\n"
+    )
+    names = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse products.\n"
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS \"AS IS\""
+    texts = {
+        f"{mit}, {notice} in all copies. {as_is}": "mit",
+        f"{mit}. {as_is}": "mit-0",
+        f"{free}, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        f"{free}. {as_is}": "0bsd",
+        bsd + end: "bsd-2-clause",
+        bsd + "3. " + names + end: "bsd-3-clause",
+        bsd + advertising + "4. " + names + end: "bsd-4-clause",
+    }
+    assert {text: licenses.scan(text)["labels"] for text in texts} == texts
+
+
+def test_no_licence_rule_exceeds_the_stretch_that_suppression_looks_back():
+    for wordings in WORDINGS.values():
+        for wording in wordings:
+            assert len(wording) + 6 * 21 * wording.count(" * ") <= licenses.STRETCH
+            # Each sentence is found where it stands alone, by its own rule.
+            text = wording.replace(" * ", " some company ")
+            assert any(f["words"] == len(text.split()) for f in licenses.scan(text)["findings"]), wording
+
 
 def test_edit_search_equals_the_distance_table():
     random_ = random.Random(3)
