@@ -22,15 +22,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwatch.llm.texts import split_values, text_bytes, text_udf
 
 UNKNOWN = "und"
 BUCKETS, WIDTH, SIZES = 1 << 14, 16, (2, 3, 4, 5)
-# Labelled documents that are learnt from, and the accuracy that trusted predictions must reach.
-TRAINING_ROWS, EPOCHS, TRUSTED_ACCURACY = 2_000, 8, 0.99
+# Labelled documents that are learnt from, shared out evenly among the languages, but at least so many of each.
+TRAINING_ROWS, LEAST_ROWS = 2_000, 50
+# The model has a column of numbers for each language; labels beyond the most frequent ones aren't learnt.
+MOST_LANGUAGES = 1_000
+# Passes over them, and the accuracy that trusted predictions must reach.
+EPOCHS, TRUSTED_ACCURACY = 8, 0.99
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha()) + "¡¿«»“”„‘’–—…"
 
 
@@ -93,28 +97,46 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield used, weights[used]
 
 
+def training_sample(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``lang, order, text``: of each language the distinct texts of smallest hash, evenly up to ``rows`` in all.
+
+    A rare language gets its full share, at least ``LEAST_ROWS`` texts if it has them, and copies
+    of a text count once. Hashes beyond a language's share are left out before anything is shuffled.
+    """
+    hashed = docs.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text", "lang").alias("order")
+    )
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("order").alias("n"))
+    counts = dict(sizes.orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect())
+    if not counts:
+        return hashed.limit(0)
+    share = max(LEAST_ROWS, rows // len(counts))
+    # Hashes are even over 64 bits. Twice the share leaves room for the sketch's error and for chance.
+    reach = {lang: min(1.0, 2 * share / n) * 2.0**64 - 2.0**63 for lang, n in counts.items()}
+    reaches = F.create_map(*(F.lit(value) for pair in reach.items() for value in pair))
+    near = hashed.where(F.col("order") <= F.try_element_at(reaches, F.col("lang"))).dropDuplicates(["lang", "order"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    return near.withColumn("place", place).where(F.col("place") <= share).select("lang", "order", "text")
+
+
 def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS, seed: int = 1) -> LanguageModel:
-    """Learn from at most ``rows`` documents with ``text`` and ``lang``: those of smallest text hash.
+    """Learn from the ``training_sample`` of documents with ``text`` and ``lang``.
 
-    Their subword weights, not their texts, come to the driver.
+    Their subword weights, packed as bytes, come to the driver, not their texts.
     """
-    kind = pa.struct([("buckets", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64()))])
+    kind = pa.struct([("buckets", pa.binary()), ("weights", pa.binary())])
     weigh = text_udf(
-        lambda texts: pa.array([{"buckets": b, "weights": w} for b, w in _bags(texts)], kind),
-        "struct<buckets: array<long>, weights: array<double>>",
-    )
-    hashed = docs.where("lang is not null and text is not null").select(
-        "lang", "text", F.xxhash64("text", "lang").alias("_order")
+        lambda texts: pa.array(
+            [{"buckets": b.astype("<u2").tobytes(), "weights": w.astype("<f4").tobytes()} for b, w in _bags(texts)], kind
+        ),
+        "struct<buckets: binary, weights: binary>",
     )
-    # The bound comes first, from hashes alone, so that no texts are sorted.
-    last = hashed.select("_order").orderBy("_order").limit(rows).agg(F.max("_order")).first()[0]
-    sample = hashed.where(F.col("_order") <= (last if last is not None else 0)).dropDuplicates(["_order"])
-    found = sample.select("lang", "_order", weigh(F.col("text")).alias("b")).collect()
-    found = sorted((row for row in found if row["b"]["buckets"]), key=lambda row: row["_order"])
+    found = training_sample(docs, rows).select("lang", "order", weigh(F.col("text")).alias("b")).collect()
+    found = sorted((row for row in found if row["b"]["buckets"]), key=lambda row: (row["order"], row["lang"]))
     languages = sorted({row["lang"] for row in found})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
-    bags = [(np.array(row["b"]["buckets"]), np.array(row["b"]["weights"])) for row in found]
+    bags = [(np.frombuffer(row["b"]["buckets"], "<u2"), np.frombuffer(row["b"]["weights"], "<f4")) for row in found]
     y = np.array([languages.index(row["lang"]) for row in found])
     held = np.arange(len(y)) % 5 == 4
 

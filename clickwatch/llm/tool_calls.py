@@ -3,7 +3,8 @@
 Messages hold JSON. An assistant's text has ``{"tool_calls": [{"id", "name",
 "arguments"}]}``, a tool's ``{"tool_call_id", "content"}``. Calls and results meet
 in a join on conversation, identifier and turn. An argument ``"$id"`` stands for the
-result of that call, so calls of a conversation are ordered by level first: 0
+result of that call if the conversation has one; other texts may begin with ``$`` too,
+such as prices. Calls of a conversation are ordered by level first: 0
 without such references, else one more than the highest level referred to. Sorting
 by ``conv_id, level, turn, index`` gives an order in which every call follows what
 it needs. No step gathers a conversation in one task.
@@ -15,13 +16,14 @@ first; calls of one turn that share an identifier get their results in order.
 Defined cases: other messages, nulls and broken JSON hold no calls; every call and
 every result is in a row; calls without an identifier are unanswered; results
 beyond the calls they could answer have no call; calls that wait for each other
-have level null; a reference to no call is an error of the arguments.
+have level null; text after ``$`` that names no call is ordinary text.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
 from functools import reduce
 
 import pyarrow as pa
@@ -30,7 +32,8 @@ from pyspark.sql import functions as F
 
 CALLS = "tool_calls array<struct<id: string, name: string, arguments: string>>"
 RESULT = "tool_call_id string, content string"
-REFERENCE = r'"\$([^"]+)"'
+# A whole string, but not a field's name.
+REFERENCE = r'"\$([^"\\]+)"(?!\s*:)'
 _TYPES = {
     "string": str,
     "integer": int,
@@ -42,13 +45,25 @@ _TYPES = {
 }
 
 
-def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
-    """Where a JSON value breaks a schema: types, enums, bounds, required and unknown fields."""
-    if isinstance(value, str) and value.startswith("$"):
-        return []  # another call's result, unknown until then
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return [f"{path}: not of type {kind}"]
+def _is_type(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    if isinstance(value, float) and kind == "integer":
+        return value.is_integer()
+    return isinstance(value, _TYPES[kind])
+
+
+def schema_errors(value: object, schema: dict, path: str = "$", results: Collection[str] = ()) -> list[str]:
+    """Where a JSON value breaks a schema: types, enums, bounds, required and unknown fields.
+
+    ``results`` are identifiers of calls whose results the value may stand for as ``"$id"``.
+    """
+    if isinstance(value, str) and value[:1] == "$" and value[1:] in results:
+        return []  # unknown until then
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_type(value, kind) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{path}: not one of the allowed values")
@@ -62,11 +77,11 @@ def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
         found += [f"{path}.{name}: missing" for name in schema.get("required", []) if name not in value]
         for name in sorted(value):
             if name in fields:
-                found += schema_errors(value[name], fields[name], f"{path}.{name}")
+                found += schema_errors(value[name], fields[name], f"{path}.{name}", results)
             elif schema.get("additionalProperties") is False:
                 found.append(f"{path}.{name}: unknown")
     if isinstance(value, list) and "items" in schema:
-        found += [e for at, item in enumerate(value) for e in schema_errors(item, schema["items"], f"{path}[{at}]")]
+        found += [e for at, item in enumerate(value) for e in schema_errors(item, schema["items"], f"{path}[{at}]", results)]
     return found
 
 
@@ -81,7 +96,7 @@ def _escape(text: str) -> str:
 
 
 def _write(schemas: dict[str, dict]):
-    def one(call_id, name, arguments, result) -> dict:
+    def one(call_id, name, arguments, result, refers) -> dict:
         def line(value: object) -> str:
             return canonical({"arguments": value, "id": call_id, "name": name, "result": result})
 
@@ -90,15 +105,15 @@ def _write(schemas: dict[str, dict]):
             written = line(value)
         except (ValueError, RecursionError):  # broken, or nested too deep
             return {"line": line(arguments), "errors": ["$: not JSON"]}
-        errors = schema_errors(value, schemas[name]) if name in schemas else [f"no tool {name}"]
+        errors = schema_errors(value, schemas[name], results=refers or ()) if name in schemas else [f"no tool {name}"]
         return {"line": written, "errors": list(map(_escape, errors))}
 
-    def write(ids: pa.Array, names: pa.Array, arguments: pa.Array, results: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (ids, names, arguments, results)), strict=True)
+    def write(ids: pa.Array, names: pa.Array, arguments: pa.Array, results: pa.Array, refers: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (ids, names, arguments, results, refers)), strict=True)
         kind = pa.struct([("line", pa.string()), ("errors", pa.list_(pa.string()))])
         return pa.array([one(*row) for row in rows], kind)
 
-    write.__annotations__ = dict.fromkeys(("ids", "names", "arguments", "results", "return"), pa.Array)
+    write.__annotations__ = dict.fromkeys(("ids", "names", "arguments", "results", "refers", "return"), pa.Array)
     return F.arrow_udf(write, "struct<line: string, errors: array<string>>")
 
 
@@ -182,20 +197,17 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         "call", "asked", F.struct("conv_id", "call_id", F.col("asked.turn").alias("turn"), F.lit(1).alias("number")).alias("needed")
     ).checkpoint()
     needs = meant.where("asked is not null").select("call", "needed")
-    lost = meant.where("asked is null").select("call").distinct().withColumn("lost", F.lit(True))
-    waits = needs.select("call").distinct().withColumn("waits", F.lit(True))
+    waits = needs.groupBy("call").agg(F.collect_set("needed.call_id").alias("refers"))
     ordered = (
         calls.drop("conv_id", "call_id", "number")
         .withColumn("is_call", F.lit(True))
         .join(waits, "call", "left")
         .join(_levels(needs), "call", "left")
-        .join(lost, "call", "left")
-        .withColumn("level", F.when(F.col("waits").isNull(), 0).otherwise(F.col("level")))
+        .withColumn("level", F.when(F.col("refers").isNull(), 0).otherwise(F.col("level")))
     )
     linked = ordered.join(results, "call", "full").select("*", "call.conv_id", "call.call_id", "call.number")
-    written = linked.withColumn("w", _write(schemas)("call_id", "name", "arguments", "result"))
+    written = linked.withColumn("w", _write(schemas)("call_id", "name", "arguments", "result", "refers"))
     is_call = F.col("is_call").isNotNull()
-    errors = F.when(F.col("lost"), F.array_append("w.errors", F.lit("$: refers to no call"))).otherwise(F.col("w.errors"))
     return written.select(
         "conv_id",
         "call_id",
@@ -206,8 +218,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         "result_turn",
         F.when(~is_call, "no_call").when(F.col("has_result"), "answered").otherwise("unanswered").alias("status"),
         F.coalesce("copies", F.lit(0)).alias("copies"),
-        (is_call & (F.size(errors) == 0)).alias("valid"),
-        F.when(is_call, F.array_join(errors, "; ")).alias("errors"),
+        (is_call & (F.size("w.errors") == 0)).alias("valid"),
+        F.when(is_call, F.array_join("w.errors", "; ")).alias("errors"),
         F.col("w.line").alias("line"),
         F.when(is_call, F.col("number")).alias("number"),
     )

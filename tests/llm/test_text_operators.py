@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickwatch.llm import boosting, licenses, packing, quality, token_counts
 from clickwatch.llm.decontamination import benchmark_hits, drop_contaminated, edit_search
-from clickwatch.llm.language import fit_language, identify
+from clickwatch.llm.language import fit_language, identify, training_sample
 from clickwatch.llm.license_rules import WORDINGS
 from clickwatch.llm.texts import filled
 
@@ -260,3 +260,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [r["lang_pred"] for r in found if r["doc_id"] > 900] == ["und", "und"]
     nothing = fit_language(docs.limit(0))
     assert docs.select(identify(nothing)(F.col("text"))["lang_pred"]).distinct().collect()[0][0] == "und"
+
+
+def test_rare_languages_and_copies_in_the_training_sample(spark):
+    # Made-up rows: one text in half of them, a language of 40 texts, and 4,000 other texts.
+    rows = [("aa", "copied")] * 4_000 + [("bb", f"rare {i}") for i in range(40)] + [("aa", f"text {i}") for i in range(4_000)]
+    docs = spark.createDataFrame([*rows, ("aa", None), (None, "unlabelled")], "lang string, text string")
+    sample = training_sample(docs, rows=200).collect()
+    assert len({r["text"] for r in sample}) == len(sample)
+    assert {lang: sum(r["lang"] == lang for r in sample) for lang in ("aa", "bb")} == {"aa": 100, "bb": 40}
