@@ -1,10 +1,10 @@
 """Secret scan: passwords and keys, told from false alarms by a random forest.
 
 A candidate is the value given to a name with a credential word in it, whatever its
-length and characters, or a run of at least ``LEAST_LENGTH`` key characters with a
-digit in it. Ordinary words, hashes, card numbers, identifiers and words with numbers look like that too,
+length and characters, the password in an address or a database command, or a run of at
+least ``LEAST_LENGTH`` key characters with a digit in it. Ordinary words, hashes, card numbers, identifiers and words with numbers look like that too,
 so a forest judges each by its length, how often the kind of character changes,
-how much of it a dictionary covers, the document's path, and the words beside it.
+how much of it a dictionary covers, the document's path, and the words on both sides.
 
 Everything runs as built-in column functions in one pass: a text is split at its
 candidates, the trained trees become a column expression, and the text can be put
@@ -47,21 +47,46 @@ GIVEN = (
     rf"{NAME}(?:({QUOTE})(?!\1)[^\r\n]+?(?=(?<!\\)\1)"
     rf"|{BARE}[^\s\"'`]+?(?=&[A-Za-z0-9_.-]{{1,64}}=|[,;.)\]}}>]{{0,8}}(?:[\s\"'`]|$)))"
 )
-CANDIDATE = f"(?:{GIVEN}|{LONG})"
-OPENING = f"^{NAME}(?:{QUOTE}|{BARE})"
+# postgres://user:value@host, and mysql -u user -pvalue
+USER = r"://[^\s:/@\"'`]{0,64}+:"
+COMMAND = r"(?i:mysql)[a-z]{0,8}+[^\r\n|;&]{0,160}?[ \t]-p(?=[^\s-])"
+LOGIN = rf"{USER}[^\s/@\"'`]++(?=@)|{COMMAND}[^\s;|&]++"
+CANDIDATE = f"(?:{GIVEN}|{LOGIN}|{LONG})"
+OPENING = f"^(?:{NAME}(?:{QUOTE}|{BARE})|{USER}|{COMMAND})"
 MASK = "<secret>"
 BESIDE = 32
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|bearer|auth)"
-HARMLESS = r"(?i)(commit|sha-?[0-9]*|md5|checksum|digest|hash|uuid|guid|card|order|invoice|phone|version|example|sample)"
+HARMLESS = (
+    r"(?i)(commit|sha-?[0-9]*|md5|checksum|digest|hash|uuid|guid|card|order|invoice|phone|version|example|sample"
+    r"|etag|integrity|base64,|article|sku|isbn|serial|build|revision|resolved|tracking|part n|item n)"
+)
+# Within the path of an address, not one of its parameters.
+IN_ADDRESS = r"://[^\s\"'`<>?=&@]*$"
+AFTER_USER = r"(://[^\s:/@]*:|[ \t]-p)$"
+# The sentence goes on behind the value.
+PROSE = r"^,?[ ]+[a-z]+([ ,.;:?!]|$)"
 ASSIGNED = r"[=:]\s*[\"'`]?$"
 QUIET_PATH = r"(?i)(test|example|sample|doc|fixture|mock)"
-# Parts of ordinary words and names; what they cover of a candidate isn't random.
-DICTIONARY = (
-    "the|and|ing|tion|ment|ness|able|over|under|with|from|that|this|have|name|file|data|test|user|page|item|list|type|"
-    "time|date|year|value|index|table|image|photo|video|order|phone|number|version|release|example|sample|default|"
-    "placeholder|changeme|your|token|secret|password|access|private|client|key|http|html|www|com|org|net|config|class|"
-    "function|method|object"
+# Common English words; what they and the parts below cover of a candidate isn't random.
+COMMON_WORDS = (
+    "about after again against also always another answer because become been before began being best better between "
+    "both build call came care carry case change children city close come could country course day different does done "
+    "door down draw during each early earth enough even every example eyes face family father feel feet field find first "
+    "follow food form found four friend give good great group grow hand hard head hear help here high hold home house "
+    "idea important into just keep kind knew know land large last late learn leave left letter life light like line "
+    "little live long look made make many mean might mile money more morning most mother move much must near need never "
+    "next night nobody nothing often once only open other paper part people place plant point read real right river room "
+    "said same school second seem sentence several should show side small some something soon sound spell stand start "
+    "state still stop story study such take talk tell them then there these thing think those thought three together "
+    "took tree turn under until very walk want watch water well went were what when where which while white whole will "
+    "within without word work world would write year young"
+)
+PARTS = (
+    "the|and|ing|tion|ment|ness|able|over|with|from|that|this|have|name|file|data|test|user|page|item|list|type|time|date|"
+    "value|index|table|image|photo|video|order|phone|number|version|release|sample|default|placeholder|changeme|your|token|"
+    "secret|password|access|private|client|key|http|html|www|com|org|net|config|class|function|method|object"
 )
+DICTIONARY = "|".join([*sorted(COMMON_WORDS.split(), key=len, reverse=True), PARTS])
 # Frequent pairs of letters; random letters hold few of them.
 PAIRS = (
     "th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|ri|ro|ic|ne|ea|"
@@ -72,12 +97,12 @@ ISSUED = r"^(AKIA|ASIA|gh[opsur]_|github_pat_|glpat-|sk[-_]|xox[a-z]-|AIza)"
 # How code and templates refer to a value kept elsewhere.
 REFERENCE = r"^[$({\[<*]|^[A-Za-z_.]+[(\[]|^[A-Za-z_]+\.[A-Za-z_.]+$|^[a-z]+(_[a-z]+)+$"
 FEATURES = ["length", "changes", "covered", "digits", "distinct", "quiet_path", "credential", "harmless", "assigned"]
-FEATURES += ["common", "symbols", "code", "issued"]
-TREES, DEPTH, SEED = 25, 5, 7
+FEATURES += ["common", "symbols", "code", "issued", "in_address", "after_user", "prose"]
+TREES, DEPTH, SEED = 25, 6, 7
 
 
-def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
-    """``FEATURES`` of one candidate, the text before it, and its document's path."""
+def features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
+    """``FEATURES`` of one candidate, the text before and after it, and its document's path."""
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]", "0"), "[a-z]", "a"), "[A-Z]", "A")
     runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1"))
     size = F.length(value)
@@ -90,17 +115,28 @@ def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
         "distinct": F.size(F.array_distinct(F.split(F.lower(value), ""))) / F.least(size, F.lit(36)),
         "quiet_path": flag(path.rlike(QUIET_PATH)),
         "credential": flag(before.rlike(CREDENTIAL)),
-        "harmless": flag(before.rlike(HARMLESS)),
+        "harmless": flag(before.rlike(HARMLESS) | value.rlike("^sha[0-9]+[-:]")),
         "assigned": flag(before.rlike(ASSIGNED)),
         "common": 1 - F.length(F.regexp_replace(F.lower(value), PAIRS, "")) / size,
         "symbols": F.length(F.regexp_replace(value, r"[\p{L}\p{M}\p{N}\s]", "")) / size,
         "code": flag(value.rlike(REFERENCE)),
         "issued": flag(value.rlike(ISSUED)),
+        "in_address": flag(before.rlike(IN_ADDRESS)),
+        "after_user": flag(before.rlike(AFTER_USER)),
+        "prose": flag(after.rlike(PROSE)),
     }
 
 
 OPENINGS = ['token = "', 'TOKEN = "', "api_key: ", "password='", "secret=", "access key: ", "Authorization: Bearer "]
 ALARM_OPENINGS = ["in commit ", "sha256:", "md5 = ", "card ", "of the ", "and ", "order no. ", "id: ", "uuid ", "see "]
+# What stands before a long random string that everyone may see.
+SHOWN_OPENINGS = [
+    "data:image/png;base64,", "url(data:font/woff2;base64,", 'integrity="', 'ETag: "', "--hash=sha256:", "article number ", "SKU ",
+    "https://music.example.com/", "src=https://cdn.example.org/", "://www.example.net/watch/", '"resolved": "', "tracking no. ",
+]
+LOGIN_OPENINGS = ["postgres://app:", "https://ann:", "redis://:", "amqp://guest1:", "mysql -u root -p", "mysqldump -h db -p"]
+CLOSINGS = ['"', '",', "'", "\n", "", ";", " "]
+SENTENCES = [" where she went", " and then it", " of the", ", which was", " to do", " is here", " in the end."]
 PASSWORD_WORDS = ["Summer", "winter", "Dragon", "hunter", "Admin", "welcome", "Qwerty", "monkey", "Berlin", "pass"]
 PLAIN_VALUES = [
     "the", "a", "none", "None", "null", "true", "false", "string", "required", "your", "never", "enter", "reset", "optional",
@@ -111,13 +147,14 @@ PLAIN_VALUES = [
 PATHS = ["src/app", "config/prod", "notes", "docs/guide", "tests/unit", "web"]
 
 
-def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
-    """Labelled findings to begin with: ``value, before, path, label`` (1 secret, 0 false alarm).
+def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
+    """Labelled findings to begin with: ``value, before, after, path, label`` (1 secret, 0 false alarm).
 
     They are drawn by rule: random keys of the usual shapes, mostly next to words
     that introduce credentials, and the strings most often mistaken for them:
     hashes, identifiers, long numbers, placeholders and names of variables, the last
-    three also next to such words. Replace or extend them with findings that people
+    three also next to such words, data and addresses that everyone may see, and sentences
+    that go on behind a word like "secret:". Replace or extend them with findings that people
     have labelled.
     """
 
@@ -161,6 +198,28 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         .otherwise(pick("a", [*OPENINGS, *ALARM_OPENINGS]))
         .alias("before"),
     )
+    random = F.substring(F.concat(F.lit("k"), base64, base64), F.lit(1), pick("n3", [20, 23, 40, 64, 120]))
+    login, closing, sentence = pick("l1", LOGIN_OPENINGS), pick("c", CLOSINGS), pick("c", SENTENCES)
+    host = F.when(login.contains("://"), "@db.example.com/shop").otherwise(" shop")
+    common = pick("o4", COMMON_WORDS.split())
+    own = pick("o5", ["${DB_PASSWORD}", "<password>", "{password}", "$PASS", "$(cat", "[password]", "********"])
+
+    def finding(value: Column, before: Column, after: Column) -> Column:
+        return F.struct(value.alias("value"), before.alias("before"), after.alias("after"))
+
+    place = F.pmod(F.xxhash64("id", F.lit("x")), F.lit(8))
+    secret = (
+        F.when(place == 0, finding(F.when(kind < 2, common).otherwise(short), login, host))
+        .when(place == 1, finding(random, pick("k", OPENINGS), closing))
+        .when(place == 2, finding(short, pick("k", OPENINGS), sentence))
+        .otherwise(finding(secret["value"], secret["before"], closing))
+    )
+    other = (
+        F.when(place == 0, finding(own, login, host))
+        .when(place == 1, finding(F.when(kind == 0, digits).otherwise(random), pick("s", SHOWN_OPENINGS), closing))
+        .when(place == 2, finding(common, pick("a", OPENINGS), sentence))
+        .otherwise(finding(other["value"], other["before"], closing))
+    )
     return (
         spark.range(rows)
         .select(F.floor(F.col("id") / 2).alias("id"), (F.col("id") % 2).cast("double").alias("label"))
@@ -170,8 +229,8 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
 
 
 def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
-    """Fit the forest to labelled findings (``value, before, path, label``) of both labels."""
-    columns = features(F.col("value"), F.col("before"), F.col("path"))
+    """Fit the forest to labelled findings (``value, before, after, path, label``) of both labels."""
+    columns = features(F.col("value"), F.col("before"), F.col("after"), F.col("path"))
     rows = findings.select("label", *(column.alias(name) for name, column in columns.items()))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featuresCol="x")
     return forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="x").transform(rows))
@@ -210,7 +269,8 @@ def find_secrets(text: Column, path: Column, score: Callable[[Column], Column])
             before = F.concat(F.get(found["parts"], at), opening)
             # A long name is a candidate too, and still stands beside the value assigned to it.
             last = F.coalesce(F.get(found["values"], at - 1), F.lit(""))
-            x = features(value, F.right(F.concat(last, before), F.lit(BESIDE)), path)
+            after = F.left(F.get(found["parts"], at + 1), F.lit(BESIDE))
+            x = features(value, F.right(F.concat(last, before), F.lit(BESIDE)), after, path)
             return F.struct(value.alias("value"), before.alias("before"), F.struct(*(c.alias(n) for n, c in x.items())).alias("x"))
 
         return F.transform(found["values"], one)
