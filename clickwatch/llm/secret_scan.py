@@ -230,8 +230,11 @@ def starter_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
 
 def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
     """Fit the forest to labelled findings (``value, before, after, path, label``) of both labels."""
+    given = ["value", "before", "after", "path", "label"]
+    # Dealt first, so that how the findings are made isn't repeated within each feature; sorted, so that each run learns alike.
+    rows = findings.select(given).repartition(8, "value", "before").sortWithinPartitions(given)
     columns = features(F.col("value"), F.col("before"), F.col("after"), F.col("path"))
-    rows = findings.select("label", *(column.alias(name) for name, column in columns.items()))
+    rows = rows.select("label", *(column.alias(name) for name, column in columns.items()))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featuresCol="x")
     return forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="x").transform(rows))
 
