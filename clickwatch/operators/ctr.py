@@ -12,7 +12,7 @@ a carrier gateway IP is reduced map-side and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.functions.expressions import is_click, single_precision_ratio
@@ -58,9 +58,9 @@ def windowed_ctr(events: DataFrame, key: str, size: int, slide: int,
     )
 
 
-def ctr_rule(metrics: DataFrame, threshold: float = DEFAULT_CTR_THRESHOLD,
-             min_clicks: int = DEFAULT_MIN_CLICKS, clicks_below_displays: bool = True) -> DataFrame:
-    """Keep windows with ``ctr > threshold`` and ``clicks > min_clicks`` (both strict).
+def is_high_ctr(threshold: float = DEFAULT_CTR_THRESHOLD, min_clicks: int = DEFAULT_MIN_CLICKS,
+                clicks_below_displays: bool = True) -> Column:
+    """Whether a window has ``ctr > threshold`` and ``clicks > min_clicks`` (both strict).
 
     With ``clicks_below_displays`` the clicks must also be fewer than the displays,
     so a key that clicks every ad it is shown raises no alert, as in the live job.
@@ -68,7 +68,13 @@ def ctr_rule(metrics: DataFrame, threshold: float = DEFAULT_CTR_THRESHOLD,
     cond = (F.col("ctr") > F.lit(float(threshold))) & (F.col("clicks") > F.lit(int(min_clicks)))
     if clicks_below_displays:
         cond = cond & (F.col("clicks") < F.col("displays"))
-    return metrics.where(cond)
+    return cond
+
+
+def ctr_rule(metrics: DataFrame, threshold: float = DEFAULT_CTR_THRESHOLD,
+             min_clicks: int = DEFAULT_MIN_CLICKS, clicks_below_displays: bool = True) -> DataFrame:
+    """Keep the windows of high CTR (see ``is_high_ctr``)."""
+    return metrics.where(is_high_ctr(threshold, min_clicks, clicks_below_displays))
 
 
 def ctr_alerts(events: DataFrame, key: str, size: int | None = None, slide: int | None = None,

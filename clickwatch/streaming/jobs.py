@@ -28,6 +28,7 @@ from clickwatch.streaming.landing import EVENTS, QUARANTINE, landed
 from clickwatch.streaming.lateness import DEFAULT_LATENESS_MS
 from clickwatch.streaming.live import LiveBatch, key_totals
 from clickwatch.streaming.replay import message_stream, write_end, write_part
+from clickwatch.streaming.revisions import revise_hourly
 from clickwatch.streaming.sinks import AlertFiles, append_lines, read_alert_folders, write_alert_folders
 from clickwatch.streaming.tables import BatchTable
 
@@ -217,6 +218,11 @@ def correct_live_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare_alerts(live_detection_job(spark, base_dir), full_alerts(batch_jobs.decode_messages(spark, base_dir)))
 
 
+def alert_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hour, the alerts that the events of that hour added, withdrew or changed, late ones included."""
+    return revise_hourly(batch_jobs.decode_messages(spark, base_dir), fresh_subdir(spark, "revisions"))
+
+
 def lateness_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Right, changed, wrong and missed live alerts for each time that windows could wait for late events."""
     return _lateness_backtest(batch_jobs.decode_messages(spark, base_dir))
