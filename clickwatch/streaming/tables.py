@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +91,8 @@ class HourTable:
         """Replace ``hours`` by ``rows``."""
         known = self.hours(run - 1) | dict.fromkeys(hours, run)
         self.rows.write(rows.withColumn("hour", hour_start("window_start")), run, ["hour"])
-        self.index.write(self.spark.createDataFrame(list(known.items()), self.index.schema).coalesce(1), run)
+        columns = {"hour": pa.array(known, pa.int64()), "written": pa.array(known.values(), pa.int64())}
+        self.index.write(self.spark.createDataFrame(pa.table(columns)).coalesce(1), run)
         self._newest = run, known
 
     def read(self, run: int, hours: Iterable[int]) -> DataFrame:
