@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -94,3 +96,11 @@ def compare_with_sql(df, con, sql, rel=1e-9, abs_=1e-12, label=""):
     want = duck_rows(con, sql, cols)
     assert_same_rows(got, want, rel, abs_, label)
     return len(got)
+
+
+def explained(df):
+    """The text of the plan that Spark shows for a DataFrame."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()

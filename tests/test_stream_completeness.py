@@ -4,19 +4,27 @@ The messages are made up for the tests.
 """
 
 import json
+import random
 import time
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickwatch.functions.windows import WindowHook
+from clickwatch.operators.alerts import ctr_to_alerts, fast_click_to_alerts
+from clickwatch.operators.ctr import ctr_alerts
+from clickwatch.operators.pairing import fast_click_alerts, impression_pairs
 from clickwatch.streaming import jobs as stream_jobs
 from clickwatch.streaming import service
+from clickwatch.streaming.correction import compare_alerts, full_alerts, lateness_backtest
 from clickwatch.streaming.landing import EVENTS, QUARANTINE, RANGES, land_batch, landed, merge_ranges, offset_ranges
-from clickwatch.streaming.live import LiveBatch
+from clickwatch.streaming.live import ARRIVAL_ORDER, LiveBatch
 from clickwatch.streaming.replay import MESSAGE_SCHEMA, message_stream, write_part
 from clickwatch.streaming.sinks import AlertFiles, append_lines
 from clickwatch.streaming.tables import BatchTable, Totals
+from support import explained
 
 T0 = 1777939200 - 3600
 
@@ -174,6 +182,43 @@ def test_corrections_name_what_late_events_change(spark, tmp_path):
     assert tried[10] == (0, 0, 2, 2) and tried[600] == (2, 0, 0, 0)
 
 
+def test_each_lateness_equals_judging_it_alone(spark):
+    pick, rows = random.Random(5), []
+    for n in range(900):
+        shown = T0 + pick.randrange(180) * 10
+        for kind in pick.choice([["display"], ["display", "click"], ["display", "click"], ["display", "click", "click"]]):
+            ts = shown + pick.choice([0, 0, 1, 3])
+            arrived = datetime.fromtimestamp(ts + pick.choice([0, 1, 20, 90, 800, 5000]), UTC)
+            rows.append(("clicks", 0, len(rows), arrived, kind, f"u{pick.randrange(5)}", pick.choice("ab"), f"m{n}", ts))
+    events = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, broker_time timestamp, "
+                                         "event_type string, uid string, ip string, impression_id string, ts_sec long")
+    found = {(r["rule"], r["lateness_sec"]): tuple(r)[2:6] for r in lateness_backtest(events, (60, 10)).collect()}
+    assert len(found) == 8
+    full = full_alerts(events)
+    for sec in (10, 60):
+        on_time = WindowHook(carry=("broker_time",), transform=lambda windows, sec=sec: windows.where(
+            F.unix_millis("broker_time") < F.col("window_end") * 1000 + 1000 * sec - 1))
+        pairs = impression_pairs(events, order_by=ARRIVAL_ORDER, carry=("uid", "ip"), window_hook=on_time)
+        live = None
+        for key, size, slide in (("uid", 60, 30), ("ip", 300, 60)):
+            ctr = ctr_to_alerts(ctr_alerts(events, key, size, slide, window_hook=on_time), f"ctr_{key}", key)
+            fast = fast_click_to_alerts(fast_click_alerts(events, key, pairs=pairs), f"fast_click_{key}", key)
+            live = ctr.unionByName(fast) if live is None else live.unionByName(ctr).unionByName(fast)
+        counts = Counter((r["rule"], r["status"]) for r in compare_alerts(live, full).collect())
+        assert len(counts) > 8
+        for rule in ("ctr_uid", "ctr_ip", "fast_click_uid", "fast_click_ip"):
+            assert found[rule, sec] == tuple(counts[rule, status] for status in ("confirmed", "changed", "withdrawn", "missed"))
+
+
+def test_more_candidates_shuffle_no_more_rows(spark):
+    events = spark.createDataFrame([], "topic string, kafka_partition int, kafka_offset long, broker_time timestamp, "
+                                       "event_type string, uid string, ip string, impression_id string, ts_sec long")
+    plan = explained(lateness_backtest(events))
+    # In a plan's text, what happens before a shuffle stands below it: events are repeated for their windows only.
+    repeated = [line for line in plan.splitlines() if "Generate explode(" in line]
+    assert repeated and all("Generate explode(sequence(" in line for line in repeated)
+
+
 def test_events_are_blocked_once_an_alert_is_known(spark, tmp_path):
     shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
     # The first window with an alert ends at T0 + 30, and its alert is known ten seconds later.
