@@ -219,6 +219,20 @@ def test_more_candidates_shuffle_no_more_rows(spark):
     assert repeated and all("Generate explode(sequence(" in line for line in repeated)
 
 
+def test_events_are_shuffled_before_they_are_repeated_for_windows(spark):
+    events = spark.createDataFrame([], "impression_id string, ts_sec long, line_no long, uid string, ip string")
+    plan = explained(impression_pairs(events))
+    assert plan.count("Exchange") == 1 and plan.index("Generate explode(sequence(") < plan.index("Exchange")
+
+
+def test_closed_windows_without_a_pair_are_not_kept(spark, tmp_path):
+    rows = [message(0, n, T0 + n) for n in range(5)] + [message(0, 5, T0 + 1, impression="m0-0"), message(0, 6, T0 + 3600)]
+    land_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{tmp_path}/landed", 0)
+    found = LiveBatch(spark, str(tmp_path), 0).pairs.collect()
+    assert sorted((r["impression_id"], r["window_start"] - T0, r["gap_sec"]) for r in found) == [("m0-0", -30, 1), ("m0-0", 0, 1)]
+    assert spark.read.parquet(f"{tmp_path}/windows/pairs").count() == 1
+
+
 def test_events_are_blocked_once_an_alert_is_known(spark, tmp_path):
     shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
     # The first window with an alert ends at T0 + 30, and its alert is known ten seconds later.
