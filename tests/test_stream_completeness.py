@@ -5,6 +5,7 @@ The messages are made up for the tests.
 
 import json
 import random
+import re
 import time
 from collections import Counter
 from datetime import UTC, datetime
@@ -233,6 +234,15 @@ def test_closed_windows_without_a_pair_are_not_kept(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/windows/pairs").count() == 1
 
 
+def test_a_part_of_the_archive_is_read_alone(spark, tmp_path):
+    shown = [message(0, n, T0 + 600 * n) for n in range(24)]
+    messages = spark.read.parquet(archive(spark, tmp_path, shown) + "/ad_messages.parquet")
+    part = stream_jobs.read_between(messages, F.unix_seconds("broker_time") + 3600, T0 + 3600, T0 + 7200)
+    assert sorted(r["kafka_offset"] for r in part.collect()) == [*range(6)]
+    # Conditions on the column itself, which the Parquet reader compares with each row group's bounds.
+    assert re.search(r"broker_time#\d+ >= 2026-05-04 23:00:00", explained(part)) and re.search(r"broker_time#\d+ < 2026-05-05 01:00:00", explained(part))
+
+
 def test_events_are_blocked_once_an_alert_is_known(spark, tmp_path):
     shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
     # The first window with an alert ends at T0 + 30, and its alert is known ten seconds later.
