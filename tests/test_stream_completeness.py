@@ -243,6 +243,14 @@ def test_a_part_of_the_archive_is_read_alone(spark, tmp_path):
     assert re.search(r"broker_time#\d+ >= 2026-05-04 23:00:00", explained(part)) and re.search(r"broker_time#\d+ < 2026-05-05 01:00:00", explained(part))
 
 
+def test_files_between_batches_are_small(spark, tmp_path):
+    write_part(spark.createDataFrame([message(0, 0, T0)], MESSAGE_SCHEMA), f"{tmp_path}/source")
+    table = BatchTable(spark, f"{tmp_path}/table", "n long")
+    table.write(spark.createDataFrame([(1,)], "n long"), 0)
+    files = [*spark.read.parquet(f"{tmp_path}/source").inputFiles(), *table.read(0).inputFiles()]
+    assert len(files) >= 2 and all(".zstd." in file for file in files)
+
+
 def test_events_are_blocked_once_an_alert_is_known(spark, tmp_path):
     shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
     # The first window with an alert ends at T0 + 30, and its alert is known ten seconds later.
