@@ -34,4 +34,5 @@ def judge(batch: LiveBatch) -> None:
         judged = judged.join(first, key, "left").withColumn(f"blocked_{key}", F.coalesce(known, F.lit(False))).drop("first_alert")
     table = F.when(F.col("blocked_uid") | F.col("blocked_ip"), BLOCKED).otherwise(PASSED).alias("table")
     path = f"{batch.root}/traffic/batch_id={batch.batch_id}"
-    judged.select(*EVENT_COLUMNS, "blocked_uid", "blocked_ip", table).write.mode("overwrite").partitionBy("table").parquet(path)
+    rows = judged.select(*EVENT_COLUMNS, "blocked_uid", "blocked_ip", table)
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy("table").parquet(path)

@@ -256,7 +256,7 @@ def test_events_are_blocked_once_an_alert_is_known(spark, tmp_path):
     # The first window with an alert ends at T0 + 30, and its alert is known ten seconds later.
     after = [message(1, 0, T0 + 39), message(1, 1, T0 + 40), message(1, 2, T0 + 40, uid="v"), message(1, 3, T0 + 900, ts=T0)]
     found = stream_jobs.block_flagged_traffic(spark, archive(spark, tmp_path, shown + after))
-    assert found.count() == 28
+    assert found.count() == 28 and all(".zstd." in file for file in found.inputFiles())
     flags = {r["kafka_offset"]: (r["blocked_uid"], r["blocked_ip"]) for r in found.where("kafka_partition = 1").collect()}
     assert {n: flag[0] for n, flag in flags.items()} == {0: False, 1: True, 2: False, 3: True}
     # The IP's windows slide by a minute, and the first one ends with T0.
