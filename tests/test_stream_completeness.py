@@ -20,7 +20,8 @@ from clickwatch.operators.pairing import fast_click_alerts, impression_pairs
 from clickwatch.streaming import jobs as stream_jobs
 from clickwatch.streaming import service
 from clickwatch.streaming.correction import compare_alerts, full_alerts, lateness_backtest
-from clickwatch.streaming.landing import EVENTS, QUARANTINE, RANGES, land_batch, landed, merge_ranges, offset_ranges
+from clickwatch.streaming.landing import (BLOCKS, EVENTS, QUARANTINE, RANGES, decode_once, land_batch, landed, merge_ranges, offset_blocks,
+                                          offset_ranges)
 from clickwatch.streaming.live import ARRIVAL_ORDER, LiveBatch
 from clickwatch.streaming.replay import MESSAGE_SCHEMA, message_stream, write_part
 from clickwatch.streaming.sinks import AlertFiles, append_lines
@@ -79,6 +80,20 @@ def test_ranges_join_across_blocks(spark):
     assert merge_ranges(found.unionByName(gap)).count() == 2
 
 
+def test_only_messages_with_copies_are_shuffled(spark, tmp_path):
+    rows = [message(0, n, T0 + n) for n in range(1020, 1030)] + [message(0, 1025, T0 + 1025)] * 2
+    batch, table = spark.createDataFrame(rows, MESSAGE_SCHEMA), BatchTable(spark, str(tmp_path), BLOCKS)
+    table.write(offset_blocks(batch), 0)
+    assert sorted(tuple(r)[2:] for r in table.read(0).collect()) == [(0, [1020], [1023], []), (1, [1024], [1029], [1])]
+    found = decode_once(batch, table.read(0))
+    plan = explained(found)
+    shuffled = plan[plan.index("Exchange hashpartitioning("):]
+    assert plan.count("Exchange hashpartitioning(") == 1
+    # What is shuffled stands below the exchange: repeated offsets, and none of the others.
+    assert "Filter coalesce(array_contains(repeated" in shuffled and "NOT coalesce(array_contains(repeated" not in shuffled
+    assert sorted(r["kafka_offset"] for r in found.collect()) == [*range(1020, 1030)]
+
+
 def test_last_windows_close_and_events_from_the_future_count(spark, tmp_path):
     base = archive(spark, tmp_path, [message(0, 0, T0), message(0, 1, T0 + 1), message(1, 0, T0 + 2, ts=T0 + 4 * 3600)])
     found = {(r["window_start"], r["clicks"]) for r in stream_jobs.stream_windowed_ctr_uid(spark, base).collect()}
@@ -234,6 +249,18 @@ def test_closed_windows_without_a_pair_are_not_kept(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/windows/pairs").count() == 1
 
 
+def test_closed_windows_without_an_alert_are_not_kept(spark, tmp_path):
+    shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
+    quiet = [message(1, n, T0 + 300 * n, uid="v") for n in range(5)] + [message(1, 9, T0 + 3600, uid="w")]
+    land_batch(spark.createDataFrame(shown + quiet, MESSAGE_SCHEMA), f"{tmp_path}/landed", 0)
+    # All windows that ended before the slower partition's last message have closed.
+    land_batch(spark.createDataFrame([message(0, 99, T0 + 3600, uid="w")], MESSAGE_SCHEMA), f"{tmp_path}/landed", 1)
+    alerts = [LiveBatch(spark, str(tmp_path), number).ctr_alerts("uid", 60, 30).collect() for number in (0, 1)]
+    assert not alerts[0] and sorted((r["uid"], r["window_start"] - T0, r["clicks"]) for r in alerts[1]) == [("u", -30, 8), ("u", 0, 8)]
+    kept = spark.read.parquet(f"{tmp_path}/windows/ctr_uid/batch_id=1").collect()
+    assert {(r["uid"], r["closed"]) for r in kept} == {("u", True), ("w", False)}
+
+
 def test_a_part_of_the_archive_is_read_alone(spark, tmp_path):
     shown = [message(0, n, T0 + 600 * n) for n in range(24)]
     messages = spark.read.parquet(archive(spark, tmp_path, shown) + "/ad_messages.parquet")
