profile_stream_dump: parse the extracted dump once

Symptom: The profile job spent most of its time parsing the same JSON Lines dump.
Evidence: Six of its queries each read and decoded the whole text dump; over 1.4 million messages the job took 48 CPU seconds and read 11.2 million rows.
Fix: The parsed events are kept on the executors' disks while the profile is computed, and released after it.
Effect: at 1 GB of input CPU 1442 -> 1033 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 18.76 -> 7.27 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8104 -> 4226 s, shuffle 24.15 -> 24.15 GB, spill 0.00 -> 0.00 GB, read 112.89 -> 47.38 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1628 -> 914 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 18.76 -> 7.27 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,6 +8,7 @@ result (write it, count it, compare it).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwatch.operators import alerts as A
@@ -234,7 +235,14 @@ def load_stream_dump(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_stream_dump(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole profile of the dump extracted from the broker; returns every histogram and curve."""
     root = fresh_subdir(spark, "profile")
-    profiling.write_profile(load_stream_dump(spark, base_dir), root)
+    # The profile goes over its events several times. Kept on the executors' disks, the dump is parsed only once.
+    events = load_stream_dump(spark, base_dir).drop("ua").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Jobs that start side by side would each parse the dump, so it is kept before they do.
+        events.count()
+        profiling.write_profile(events, root)
+    finally:
+        events.unpersist()
     return profiling.read_charts(spark, root)
 
 

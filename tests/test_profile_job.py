@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 import support
 
-from clickwatch.plans import jobs
+from clickwatch.plans import jobs, profiling
 from clickwatch.streaming.replay import MESSAGE_SCHEMA
 
 
@@ -41,3 +41,18 @@ def test_profile_of_the_stream_equals_the_single_charts(spark, tmp_path):
             columns = [name for name in columns if name in want.columns]
             got = charts.where(f"chart = '{chart}' and key_column = '{key}'").select(*columns)
             support.assert_same_rows(support.spark_rows(got), support.spark_rows(want, columns), label=f"{chart}_{key}")
+
+
+def test_profile_parses_the_dump_once(spark, monkeypatch):
+    seen, write = [], profiling.write_profile
+
+    def noted(events, root):
+        seen.append((events.storageLevel, support.explained(events.groupBy("uid").count())))
+        write(events, root)
+
+    monkeypatch.setattr(profiling, "write_profile", noted)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert jobs.profile_stream_dump(spark, support.sf_dir("sf0.001")).count() > 0
+    (level, plan), = seen
+    assert level.useDisk and not level.useMemory and "InMemoryTableScan" in plan
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept, "the kept events are released"
