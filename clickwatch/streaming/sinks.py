compact_alert_files: read alert lines twice per merge, not nine times

Symptom: Merging the small alert files read and shuffled all alert lines again for every rule's folder, and readers opened small files that had been merged.
Evidence: Each of the four folder writes read the lines of all folders twice, as no filter passes the numbering of lines and their sizes were computed anew; 143,000 messages took 2.49 million rows read and 37 MB shuffled in all.
Fix: A folder is chosen before its lines are numbered, the sizes found once are reused, and merged small files are left out by their path instead of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1550 -> 1151 s, shuffle 4.27 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 5.99 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6082 -> 4924 s, shuffle 25.71 -> 14.82 GB, spill 0.37 -> 0.37 GB, read 68.34 -> 36.01 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1618 -> 1267 s, shuffle 4.27 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 5.99 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -90,14 +90,14 @@ class AlertFiles:
         With ``until``, those of later micro-batches are left out.
         """
         manifest = self._manifest(version)
-        merged = self.spark.createDataFrame(manifest, MANIFEST).select("sink_dir", "bucket", "merged_until")
+        # A merge takes in every small file up to its micro-batch. As only paths tell which are newer, Spark opens no others.
+        new = F.col("_batch") > max((row["merged_until"] for row in manifest), default=-1)
+        if until is not None:
+            new = new & (F.col("_batch") <= until)
         found = self.spark.createDataFrame([], LINES)
         for sink_dir in SINK_DIRS.values():
-            small = _read_lines(self.spark, f"{self.root}/sinks/{sink_dir}", sink_dir).join(merged, ["sink_dir", "bucket"], "left")
-            new = F.col("_batch") > F.coalesce("merged_until", F.lit(-1))
-            if until is not None:
-                new = new & (F.col("_batch") <= until)
-            found = found.unionByName(small.where(new).select("sink_dir", "bucket", "line", "file"))
+            small = _read_lines(self.spark, f"{self.root}/sinks/{sink_dir}", sink_dir)
+            found = found.unionByName(small.where(new).drop("_batch"))
             folders = [f"{self.root}/merged/files/{row['version']}/{sink_dir}/bucket={row['bucket']}"
                        for row in manifest if row["sink_dir"] == sink_dir]
             if folders:
@@ -116,15 +116,16 @@ class AlertFiles:
         grown = lines.groupBy("sink_dir", "bucket").agg(size, small).where("small > 0")
         # Twice as many files as the size needs, as lines are dealt at random.
         files = F.when(F.col("size") <= largest, 1).otherwise(F.ceil(2 * F.col("size") / largest))
-        grown = grown.select("sink_dir", "bucket", files.cast("int").alias("files"))
-        folders = grown.collect()
+        folders = grown.select("sink_dir", "bucket", files.cast("int").alias("files")).collect()
         if not folders:
             return version
         version += 1
+        sizes = F.broadcast(self.spark.createDataFrame(folders, "sink_dir string, bucket string, files int"))
         part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("files"))
-        dealt = lines.join(grown, ["sink_dir", "bucket"]).withColumn("part", part).repartition("sink_dir", "bucket", "part")
         for sink_dir in sorted({row["sink_dir"] for row in folders}):
-            rows = dealt.where(F.col("sink_dir") == sink_dir).select(F.col("line").alias("value"), "bucket", "part")
+            # The folder is chosen first: Spark moves no filter below the numbering of lines, and would read all folders.
+            own = lines.where(F.col("sink_dir") == sink_dir).join(sizes, ["sink_dir", "bucket"])
+            rows = own.select(F.col("line").alias("value"), "bucket", part.alias("part")).repartition("bucket", "part")
             rows.write.mode("overwrite").partitionBy("bucket", "part").text(f"{self.root}/merged/files/{version}/{sink_dir}")
         named = {key: tuple(row) for key, row in before.items()}
         named |= {tuple(row[:2]): (*row[:2], version, until) for row in folders}

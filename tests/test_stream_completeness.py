@@ -176,6 +176,21 @@ def test_merged_alert_files_hold_every_line_once(spark, tmp_path):
     assert versions == {"a": "1", "b": "0"}
 
 
+def test_readers_open_no_merged_small_files(spark, tmp_path):
+    files = AlertFiles(spark, str(tmp_path))
+    rows = [("ctr_uid", "(u)", "a"), ("ctr_ip", "(i)", "a"), ("ctr_ip", "(i)", "b")]
+    for batch_id in range(3):
+        append_lines(spark.createDataFrame(rows, "rule string, line string, bucket string"), f"{tmp_path}/sinks", batch_id)
+    lines = files.lines(files.merge(1))
+    assert "Join" not in explained(lines)
+    found = lines.collect()
+    # Of each of the three hour folders one merged file, and what the last micro-batch added.
+    scans = lines._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(n).metrics() for n in range(scans.size())]
+    assert sum(m.apply("numFiles").value() for m in metrics if m.contains("numFiles")) == len({r["file"] for r in found}) == 6
+    assert sorted(r["line"] for r in found) == ["(i)"] * 6 + ["(u)"] * 3
+
+
 def test_totals_read_few_batches(spark, tmp_path):
     totals = Totals(spark, str(tmp_path), {"key": "string"}, {"n": F.sum, "first": F.min})
     for batch_id in range(19):
