@@ -264,6 +264,23 @@ def test_closed_windows_without_a_pair_are_not_kept(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/windows/pairs").count() == 1
 
 
+def test_only_recent_events_are_read_for_windows_still_open(spark, tmp_path, monkeypatch):
+    rows = [message(0, n, T0 + n) for n in range(200)]
+    land_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{tmp_path}/landed", 0)
+    plans, write = {}, BatchTable.write
+
+    def noted(table, rows, *args):
+        plans[table.path.removeprefix(f"{tmp_path}/")] = explained(rows)
+        write(table, rows, *args)
+
+    monkeypatch.setattr(BatchTable, "write", noted)
+    assert LiveBatch(spark, str(tmp_path), 0).pairs.count() == 0
+    assert re.search(r"PushedFilters: .*GreaterThan\(ts_sec,", plans["windows/pairs"])
+    # An event waits until ten seconds, less a millisecond, after the end of its last window.
+    want = [T0 + n for n in range(200) if ((T0 + n) // 30 * 30 + 60) * 1000 + 9999 > (T0 + 199) * 1000]
+    assert sorted(r["ts_sec"] for r in spark.read.parquet(f"{tmp_path}/windows/pairs").collect()) == want
+
+
 def test_closed_windows_without_an_alert_are_not_kept(spark, tmp_path):
     shown = [message(0, n, T0 + n % 9, kind="click" if n % 3 == 0 else "display") for n in range(24)]
     quiet = [message(1, n, T0 + 300 * n, uid="v") for n in range(5)] + [message(1, 9, T0 + 3600, uid="w")]
